@@ -34,6 +34,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrank.session import ensure_checkpoint_dir, shuffle_partitions
 
@@ -64,15 +65,13 @@ def materialize(df: DataFrame, keep_in_memory: bool = False) -> DataFrame:
     return out
 
 
-def materialize_partitioned(df: DataFrame, key: str, partitions: int, sort: bool = False) -> DataFrame:
-    """Checkpoint ``df``, then lay it out as ``hashpartitioning(key, partitions)`` in the cache.
+def lay_out(df: DataFrame, key: str, partitions: int, sort: bool = False) -> DataFrame:
+    """Cache ``df`` laid out as ``hashpartitioning(key, partitions)`` (optionally sorted by key).
 
-    A checkpoint forgets how its rows were partitioned; the cached, re-partitioned
-    copy carries the partitioning into every later plan, so joins on ``key``
-    against frames partitioned the same way need no exchange.  Lost cache
-    blocks are rebuilt from the checkpoint, not from the raw input.
+    The cached frame carries that partitioning into every later plan, so joins
+    on ``key`` against frames partitioned the same way need no exchange.
     """
-    laid_out = materialize(df).repartition(partitions, key)
+    laid_out = df.repartition(partitions, key)
     if sort:
         laid_out = laid_out.sortWithinPartitions(key)
     laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
@@ -80,6 +79,16 @@ def materialize_partitioned(df: DataFrame, key: str, partitions: int, sort: bool
     return laid_out
 
 
+def materialize_partitioned(df: DataFrame, key: str, partitions: int, sort: bool = False) -> DataFrame:
+    """Checkpoint ``df``, then cache it laid out by ``key``.
+
+    A checkpoint forgets how its rows were partitioned; the cached copy laid
+    out from it restores that, and lost cache blocks are rebuilt from the
+    checkpoint, not from the raw input.
+    """
+    return lay_out(materialize(df), key, partitions, sort)
+
+
 @dataclass
 class LinkGraph:
     """A link graph laid out for repeated rank passes.
@@ -103,7 +112,13 @@ class LinkGraph:
         self.held.clear()
 
 
-def prepare_graph(edges: DataFrame, partitions: int | None = None) -> LinkGraph:
+# A source needs splitting only when its links alone would overload a task.
+MIN_HOT_LINKS = 100_000
+
+
+def prepare_graph(
+    edges: DataFrame, partitions: int | None = None, min_hot_links: int = MIN_HOT_LINKS
+) -> LinkGraph:
     """Fold an edge bag into the co-partitioned layout the rank passes use.
 
     ``edges`` holds (source, target) rows, one per link, or (source, target,
@@ -118,6 +133,8 @@ def prepare_graph(edges: DataFrame, partitions: int | None = None) -> LinkGraph:
     )
     copies = F.sum("copies").cast("bigint") if weighted else F.count(F.lit(1))
     pairs = materialize(clean.groupBy("source", "target").agg(copies.alias("copies")).where("copies > 0"))
+    # Everything below is derived from the checkpointed pairs, so a lost cache
+    # block is rebuilt from that checkpoint.
     ends = pairs.select(
         F.explode(
             F.array(
@@ -126,30 +143,25 @@ def prepare_graph(edges: DataFrame, partitions: int | None = None) -> LinkGraph:
             )
         ).alias("e")
     ).select("e.page", "e.o")
-    pages = materialize_partitioned(
-        ends.groupBy("page").agg(F.sum("o").cast("bigint").alias("out_degree")), "page", n
-    )
+    pages = lay_out(ends.groupBy("page").agg(F.sum("o").cast("bigint").alias("out_degree")), "page", n)
 
-    # Hot sources: more distinct targets than one partition's fair share.  By
-    # construction there are at most n of them, which bounds the broadcast.
-    total_pairs = pairs.count()
-    threshold = max(total_pairs // n, 1)
+    # Hot sources: more distinct targets than one partition's fair share (and
+    # than ``min_hot_links``).  By construction there are at most n of them, so
+    # their list is small enough to collect and to broadcast.
+    threshold = max(pairs.count() // n, min_hot_links, 1)
     fan_out = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("targets"))
-    hot = fan_out.where(F.col("targets") > threshold).select(F.col("source").alias("page"))
-    hot = materialize(hot, keep_in_memory=True)
-    held = [pages, hot]
-    if hot.isEmpty():
+    hot_list = [r[0] for r in fan_out.where(F.col("targets") > threshold).select("source").collect()]
+    held = [pages]
+    if not hot_list:
         cold_pairs, hot_pairs, hot_pages = pairs, None, None
     else:
-        flagged = pairs.join(F.broadcast(hot.withColumn("hot", F.lit(True))), pairs.source == hot.page, "left")
-        cold_pairs = flagged.where(F.col("hot").isNull()).select("source", "target", "copies")
-        hot_pairs = materialize(
-            flagged.where(F.col("hot")).select("source", "target", "copies").repartition(n, "target"),
-            keep_in_memory=True,
-        )
-        hot_pages = hot
+        key_type = pairs.schema["source"].dataType
+        hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", key_type)]))
+        marked = pairs.join(F.broadcast(hot_pages.withColumn("hot", F.lit(True))), pairs.source == hot_pages.page, "left")
+        cold_pairs = marked.where(F.col("hot").isNull()).select("source", "target", "copies")
+        hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
         held.append(hot_pairs)
-    cold = materialize_partitioned(cold_pairs, "source", n, sort=True)
+    cold = lay_out(cold_pairs, "source", n, sort=True)
     held.append(cold)
     return LinkGraph(cold, hot_pairs, hot_pages, pages, n, held)
 
