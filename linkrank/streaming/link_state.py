@@ -1,0 +1,61 @@
+"""Per-link state of the change stream: the newest event wins.
+
+This module is shipped to executors by value, so Python workers need not have
+the package installed to run it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+STATE = T.StructType(
+    [
+        T.StructField("changed_us", T.LongType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+    ]
+)
+ACCEPTED = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("previous_op", T.StringType()),
+        T.StructField("changed_us", T.LongType()),
+        T.StructField("change_id", T.LongType()),
+    ]
+)
+
+
+def latest_wins(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per link: accept the newest event if it is newer than the one held; emit the change."""
+    newest = None
+    for pdf in batches:
+        if len(pdf):
+            top = pdf.sort_values(["changed_us", "change_id"]).iloc[-1]
+            cand = (int(top["changed_us"]), int(top["change_id"]), str(top["op"]))
+            if newest is None or cand[:2] > newest[:2]:
+                newest = cand
+    held = state.get if state.exists else None
+    if newest is None or (held is not None and (held[0], held[1]) >= newest[:2]):
+        return
+    state.update(newest)
+    yield pd.DataFrame(
+        {
+            "source": [key[0]],
+            "target": [key[1]],
+            "op": [newest[2]],
+            "previous_op": [held[2] if held is not None else None],
+            "changed_us": [newest[0]],
+            "change_id": [newest[1]],
+        }
+    )
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
