@@ -97,12 +97,17 @@ class LinkGraph:
     hot_pairs  (source, target, copies) of hot sources, spread over all partitions, or None
     hot_pages  (page) of hot sources, at most ``partitions`` rows, or None
     pages      (page, out_degree) for every page, hash-partitioned by page
+    names      (page, name): the page id and the page as given, hash-partitioned by page
+
+    Inside the graph a page is a dense 64-bit id, so every per-pass join,
+    shuffle and aggregate works on longs instead of long IRI strings.
     """
 
     pairs: DataFrame
     hot_pairs: DataFrame | None
     hot_pages: DataFrame | None
     pages: DataFrame
+    names: DataFrame
     partitions: int
     held: list = field(default_factory=list)
 
@@ -133,17 +138,33 @@ def prepare_graph(
     )
     copies = F.sum("copies").cast("bigint") if weighted else F.count(F.lit(1))
     pairs = materialize(clean.groupBy("source", "target").agg(copies.alias("copies")).where("copies > 0"))
-    # Everything below is derived from the checkpointed pairs, so a lost cache
-    # block is rebuilt from that checkpoint.
+    # Dictionary-encode pages: ids from monotonically_increasing_id are fixed
+    # by checkpointing the dictionary right away, so a recomputation can never
+    # renumber them.
     ends = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col("source").alias("page"), F.col("copies").alias("o")),
-                F.struct(F.col("target").alias("page"), F.lit(0).cast("bigint").alias("o")),
+                F.struct(F.col("source").alias("name"), F.col("copies").alias("o")),
+                F.struct(F.col("target").alias("name"), F.lit(0).cast("bigint").alias("o")),
             )
         ).alias("e")
-    ).select("e.page", "e.o")
-    pages = lay_out(ends.groupBy("page").agg(F.sum("o").cast("bigint").alias("out_degree")), "page", n)
+    ).select("e.name", "e.o")
+    dictionary = materialize(
+        ends.groupBy("name")
+        .agg(F.sum("o").cast("bigint").alias("out_degree"))
+        .withColumn("page", F.monotonically_increasing_id())
+    )
+    # Encoding joins run once; a hub target's partition is split by adaptive
+    # execution's skew-join handling, as both sides are shuffled here.
+    src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
+    dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
+    pairs = materialize(
+        pairs.join(src, "source")
+        .join(dst, "target")
+        .select(F.col("src").alias("source"), F.col("dst").alias("target"), "copies")
+    )
+    pages = lay_out(dictionary.select("page", "out_degree"), "page", n)
+    names = lay_out(dictionary.select("page", "name"), "page", n)
 
     # Hot sources: more distinct targets than one partition's fair share (and
     # than ``min_hot_links``).  By construction there are at most n of them, so
@@ -151,19 +172,35 @@ def prepare_graph(
     threshold = max(pairs.count() // n, min_hot_links, 1)
     fan_out = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("targets"))
     hot_list = [r[0] for r in fan_out.where(F.col("targets") > threshold).select("source").collect()]
-    held = [pages]
+    held = [pages, names]
     if not hot_list:
         cold_pairs, hot_pairs, hot_pages = pairs, None, None
     else:
-        key_type = pairs.schema["source"].dataType
-        hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", key_type)]))
+        hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", T.LongType())]))
         marked = pairs.join(F.broadcast(hot_pages.withColumn("hot", F.lit(True))), pairs.source == hot_pages.page, "left")
         cold_pairs = marked.where(F.col("hot").isNull()).select("source", "target", "copies")
         hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
         held.append(hot_pairs)
     cold = lay_out(cold_pairs, "source", n, sort=True)
     held.append(cold)
-    return LinkGraph(cold, hot_pairs, hot_pages, pages, n, held)
+    return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, held)
+
+
+def decode(graph: LinkGraph, state: DataFrame) -> DataFrame:
+    """Replace page ids by the pages as given; a co-partitioned join on the id."""
+    return state.join(graph.names, "page").drop("page").withColumnRenamed("name", "page")
+
+
+def decode_pairs(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
+    """Replace the source and target ids of a pair table by the pages as given."""
+    names = graph.names
+    return (
+        pairs.join(names.select(F.col("page").alias("source"), F.col("name").alias("source_name")), "source")
+        .join(names.select(F.col("page").alias("target"), F.col("name").alias("target_name")), "target")
+        .drop("source", "target")
+        .withColumnRenamed("source_name", "source")
+        .withColumnRenamed("target_name", "target")
+    )
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
@@ -180,7 +217,9 @@ def pair_shares(graph: LinkGraph, state: DataFrame) -> DataFrame:
         F.col("page").alias("source"),
         F.try_divide(F.col("pagerank"), F.col("out_degree")).alias("share"),
     )
-    shares = graph.pairs.join(ranks, "source")
+    # The state grows with the graph: join it where it lies (co-partitioned,
+    # both sides sorted by page) rather than broadcasting it.
+    shares = graph.pairs.join(ranks.hint("merge"), "source")
     if graph.hot_pairs is not None:
         hot_ranks = ranks.join(
             F.broadcast(graph.hot_pages.withColumnRenamed("page", "source")), "source", "left_semi"
@@ -228,9 +267,12 @@ def run_passes(
     damping: float = DEFAULT_DAMPING,
     missing_inflow: float = 0.0,
     checkpoint_interval: int = 5,
+    decoded: bool = True,
 ) -> DataFrame:
     """Run ``iterations`` passes from rank 1.0; the result is checkpointed.
 
+    The result holds the pages as given, or their ids with ``decoded=False``.
+
     Each pass's state is cached (partitioned by page) so the next pass plans
     against a shallow tree; every ``checkpoint_interval`` passes the state is
     also written to the checkpoint folder, which bounds lineage.
@@ -251,7 +293,8 @@ def run_passes(
         if previous is not None:
             previous.unpersist()
         state = previous = nxt
-    out = materialize(state)
+    final = decode(graph, state) if decoded else state
+    out = materialize(final.select("page", "out_degree", "pagerank"))
     if previous is not None:
         previous.unpersist()
     return out
@@ -341,9 +384,10 @@ def pagerank_to_tolerance(
             state = state.drop("previous")
             if change is None or change <= tolerance:
                 break
+        out = materialize(decode(graph, state).select("page", "out_degree", "pagerank"))
     finally:
         graph.release()
-    return state.withColumn("passes", F.lit(passes).cast("int"))
+    return out.withColumn("passes", F.lit(passes).cast("int"))
 
 
 def rank_inflow_by_source(
@@ -353,12 +397,11 @@ def rank_inflow_by_source(
     validate_parameters(iterations, damping)
     graph = prepare_graph(edges)
     try:
-        ranks = run_passes(graph, iterations, damping)
-        out = materialize(
-            pair_shares(graph, ranks).select(
-                "source", "target", "copies", (F.col("copies") * F.col("share")).alias("contribution")
-            )
+        ranks = run_passes(graph, iterations, damping, decoded=False)
+        shares = pair_shares(graph, ranks).select(
+            "source", "target", "copies", (F.col("copies") * F.col("share")).alias("contribution")
         )
+        out = materialize(decode_pairs(graph, shares).select("source", "target", "copies", "contribution"))
     finally:
         graph.release()
     return out
