@@ -121,26 +121,27 @@ class LinkGraph:
 MIN_HOT_LINKS = 100_000
 
 
-def prepare_graph(
-    edges: DataFrame, partitions: int | None = None, min_hot_links: int = MIN_HOT_LINKS
-) -> LinkGraph:
-    """Fold an edge bag into the co-partitioned layout the rank passes use.
+def fold_pairs(edges: DataFrame) -> DataFrame:
+    """(source, target, copies): the edge bag folded into distinct pairs, checkpointed.
 
     ``edges`` holds (source, target) rows, one per link, or (source, target,
     copies) rows that stand for ``copies`` links each.  Edges with a null end
-    are dropped.
+    are dropped.  A map-side partial aggregate absorbs repeated links.
     """
-    spark = edges.sparkSession
-    n = partitions or shuffle_partitions(spark)
     weighted = "copies" in edges.columns
     clean = edges.select("source", "target", *(["copies"] if weighted else [])).where(
         F.col("source").isNotNull() & F.col("target").isNotNull()
     )
     copies = F.sum("copies").cast("bigint") if weighted else F.count(F.lit(1))
-    pairs = materialize(clean.groupBy("source", "target").agg(copies.alias("copies")).where("copies > 0"))
-    # Dictionary-encode pages: ids from monotonically_increasing_id are fixed
-    # by checkpointing the dictionary right away, so a recomputation can never
-    # renumber them.
+    return materialize(clean.groupBy("source", "target").agg(copies.alias("copies")).where("copies > 0"))
+
+
+def page_dictionary(pairs: DataFrame) -> DataFrame:
+    """(name, out_degree, page): every page with its out-degree and a dense 64-bit id.
+
+    Ids from monotonically_increasing_id depend on how rows are laid out, so
+    the dictionary is checkpointed at once: no recomputation can renumber it.
+    """
     ends = pairs.select(
         F.explode(
             F.array(
@@ -149,11 +150,29 @@ def prepare_graph(
             )
         ).alias("e")
     ).select("e.name", "e.o")
-    dictionary = materialize(
+    return materialize(
         ends.groupBy("name")
         .agg(F.sum("o").cast("bigint").alias("out_degree"))
         .withColumn("page", F.monotonically_increasing_id())
     )
+
+
+def prepare_graph(
+    edges: DataFrame,
+    partitions: int | None = None,
+    min_hot_links: int = MIN_HOT_LINKS,
+    dictionary: DataFrame | None = None,
+) -> LinkGraph:
+    """Fold an edge bag into the co-partitioned, id-encoded layout the rank passes use.
+
+    ``dictionary`` (name, out_degree, page) may be given to reuse page ids
+    fixed by an earlier run.
+    """
+    spark = edges.sparkSession
+    n = partitions or shuffle_partitions(spark)
+    pairs = fold_pairs(edges)
+    if dictionary is None:
+        dictionary = page_dictionary(pairs)
     # Encoding joins run once; a hub target's partition is split by adaptive
     # execution's skew-join handling, as both sides are shuffled here.
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
