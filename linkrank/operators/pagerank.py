@@ -65,17 +65,19 @@ def materialize(df: DataFrame, keep_in_memory: bool = False) -> DataFrame:
     return out
 
 
-def lay_out(df: DataFrame, key: str, partitions: int, sort: bool = False) -> DataFrame:
+def lay_out(df: DataFrame, key: str, partitions: int, sort: bool = False, eager: bool = True) -> DataFrame:
     """Cache ``df`` laid out as ``hashpartitioning(key, partitions)`` (optionally sorted by key).
 
     The cached frame carries that partitioning into every later plan, so joins
     on ``key`` against frames partitioned the same way need no exchange.
+    ``eager`` fills the cache now; otherwise the first use fills it.
     """
     laid_out = df.repartition(partitions, key)
     if sort:
         laid_out = laid_out.sortWithinPartitions(key)
     laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
-    laid_out.count()
+    if eager:
+        laid_out.count()
     return laid_out
 
 
@@ -122,18 +124,20 @@ MIN_HOT_LINKS = 100_000
 
 
 def fold_pairs(edges: DataFrame) -> DataFrame:
-    """(source, target, copies): the edge bag folded into distinct pairs, checkpointed.
+    """(source, target, copies): the edge bag folded into distinct pairs, cached.
 
     ``edges`` holds (source, target) rows, one per link, or (source, target,
     copies) rows that stand for ``copies`` links each.  Edges with a null end
-    are dropped.  A map-side partial aggregate absorbs repeated links.
+    are dropped.  A map-side partial aggregate absorbs repeated links.  The
+    fold is deterministic as a set, so lost cache blocks are simply recomputed.
     """
     weighted = "copies" in edges.columns
     clean = edges.select("source", "target", *(["copies"] if weighted else [])).where(
         F.col("source").isNotNull() & F.col("target").isNotNull()
     )
     copies = F.sum("copies").cast("bigint") if weighted else F.count(F.lit(1))
-    return materialize(clean.groupBy("source", "target").agg(copies.alias("copies")).where("copies > 0"))
+    folded = clean.groupBy("source", "target").agg(copies.alias("copies")).where("copies > 0")
+    return folded.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def page_dictionary(pairs: DataFrame) -> DataFrame:
@@ -165,43 +169,49 @@ def prepare_graph(
 ) -> LinkGraph:
     """Fold an edge bag into the co-partitioned, id-encoded layout the rank passes use.
 
-    ``dictionary`` (name, out_degree, page) may be given to reuse page ids
-    fixed by an earlier run.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``, the count each
+    pass's aggregate shuffles into; with any other count the page table is
+    re-shuffled every pass to meet it.  ``dictionary`` (name, out_degree, page)
+    may be given to reuse page ids fixed by an earlier run.
     """
     spark = edges.sparkSession
     n = partitions or shuffle_partitions(spark)
-    pairs = fold_pairs(edges)
+    folded = fold_pairs(edges)
     if dictionary is None:
-        dictionary = page_dictionary(pairs)
+        dictionary = page_dictionary(folded)
     # Encoding joins run once; a hub target's partition is split by adaptive
     # execution's skew-join handling, as both sides are shuffled here.
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
     dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
-    pairs = materialize(
-        pairs.join(src, "source")
+    encoded = (
+        folded.join(src, "source")
         .join(dst, "target")
         .select(F.col("src").alias("source"), F.col("dst").alias("target"), "copies")
     )
+    pairs = lay_out(encoded, "source", n, sort=True)
+    folded.unpersist()
+    total_pairs = pairs.count()
+    # Filled now: a cache whose plan has not run yet does not report its
+    # partitioning, and every pass would re-shuffle the state.
     pages = lay_out(dictionary.select("page", "out_degree"), "page", n)
-    names = lay_out(dictionary.select("page", "name"), "page", n)
+    names = lay_out(dictionary.select("page", "name"), "page", n, eager=False)
+    held = [pairs, pages, names]
 
     # Hot sources: more distinct targets than one partition's fair share (and
     # than ``min_hot_links``).  By construction there are at most n of them, so
-    # their list is small enough to collect and to broadcast.
-    threshold = max(pairs.count() // n, min_hot_links, 1)
+    # their list is small enough to collect and to broadcast.  The pairs are
+    # already partitioned by source, so counting fan-out needs no shuffle.
+    threshold = max(total_pairs // n, min_hot_links, 1)
     fan_out = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("targets"))
     hot_list = [r[0] for r in fan_out.where(F.col("targets") > threshold).select("source").collect()]
-    held = [pages, names]
     if not hot_list:
-        cold_pairs, hot_pairs, hot_pages = pairs, None, None
-    else:
-        hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", T.LongType())]))
-        marked = pairs.join(F.broadcast(hot_pages.withColumn("hot", F.lit(True))), pairs.source == hot_pages.page, "left")
-        cold_pairs = marked.where(F.col("hot").isNull()).select("source", "target", "copies")
-        hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
-        held.append(hot_pairs)
-    cold = lay_out(cold_pairs, "source", n, sort=True)
-    held.append(cold)
+        return LinkGraph(pairs, None, None, pages, names, n, held)
+    hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", T.LongType())]))
+    marked = pairs.join(F.broadcast(hot_pages.withColumn("hot", F.lit(True))), pairs.source == hot_pages.page, "left")
+    cold = lay_out(marked.where(F.col("hot").isNull()).select("source", "target", "copies"), "source", n, sort=True)
+    hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
+    pairs.unpersist()
+    held = [cold, hot_pairs, pages, names]
     return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, held)
 
 
