@@ -112,6 +112,7 @@ class LinkGraph:
     names: DataFrame
     partitions: int
     held: list = field(default_factory=list)
+    min_hot_links: int = 100_000
 
     def release(self) -> None:
         for df in self.held:
@@ -205,14 +206,14 @@ def prepare_graph(
     fan_out = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("targets"))
     hot_list = [r[0] for r in fan_out.where(F.col("targets") > threshold).select("source").collect()]
     if not hot_list:
-        return LinkGraph(pairs, None, None, pages, names, n, held)
+        return LinkGraph(pairs, None, None, pages, names, n, held, min_hot_links)
     hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", T.LongType())]))
     marked = pairs.join(F.broadcast(hot_pages.withColumn("hot", F.lit(True))), pairs.source == hot_pages.page, "left")
     cold = lay_out(marked.where(F.col("hot").isNull()).select("source", "target", "copies"), "source", n, sort=True)
     hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
     pairs.unpersist()
     held = [cold, hot_pairs, pages, names]
-    return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, held)
+    return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, held, min_hot_links)
 
 
 def decode(graph: LinkGraph, state: DataFrame) -> DataFrame:
@@ -220,16 +221,34 @@ def decode(graph: LinkGraph, state: DataFrame) -> DataFrame:
     return state.join(graph.names, "page").drop("page").withColumnRenamed("name", "page")
 
 
+def _attach_names(graph: LinkGraph, df: DataFrame, key: str, total: int) -> DataFrame:
+    """Replace the page ids in ``df[key]`` by page names.
+
+    Ids that occur in more rows than one partition's fair share (at most
+    ``graph.partitions`` of them, so a small collected list) take their names
+    through a broadcast; all others through a shuffle join.  A hub page never
+    pulls its rows into one task.
+    """
+    names = graph.names.select(F.col("page").alias(key), F.col("name").alias(f"{key}_name"))
+    threshold = max(total // graph.partitions, graph.min_hot_links, 1)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    hot = [r[0] for r in counts.where(F.col("rows") > threshold).select(key).collect()]
+    if not hot:
+        joined = df.join(names, key)
+    else:
+        is_hot = F.col(key).isin(hot)
+        joined = df.where(~is_hot).join(names, key).unionByName(
+            df.where(is_hot).join(F.broadcast(names.where(is_hot)), key)
+        )
+    return joined.drop(key).withColumnRenamed(f"{key}_name", key)
+
+
 def decode_pairs(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
     """Replace the source and target ids of a pair table by the pages as given."""
-    names = graph.names
-    return (
-        pairs.join(names.select(F.col("page").alias("source"), F.col("name").alias("source_name")), "source")
-        .join(names.select(F.col("page").alias("target"), F.col("name").alias("target_name")), "target")
-        .drop("source", "target")
-        .withColumnRenamed("source_name", "source")
-        .withColumnRenamed("target_name", "target")
-    )
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    total = pairs.count()
+    out = _attach_names(graph, _attach_names(graph, pairs, "source", total), "target", total)
+    return out
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
@@ -431,6 +450,7 @@ def rank_inflow_by_source(
             "source", "target", "copies", (F.col("copies") * F.col("share")).alias("contribution")
         )
         out = materialize(decode_pairs(graph, shares).select("source", "target", "copies", "contribution"))
+        shares.unpersist()
     finally:
         graph.release()
     return out
