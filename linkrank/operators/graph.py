@@ -35,12 +35,17 @@ def distinct_targets(edges: DataFrame) -> DataFrame:
 
 
 def page_ends(edges: DataFrame) -> DataFrame:
-    """One row per edge end: (page, out_links, in_links), read in a single scan."""
+    """One row per edge end: (page, o, i), the links it adds to the page's out- and in-degree.
+
+    ``edges`` may carry a ``copies`` column (one row standing for several links).
+    """
+    n = F.col("copies") if "copies" in edges.columns else F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
     return edges.select(
         F.explode(
             F.array(
-                F.struct(F.col("source").alias("page"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-                F.struct(F.col("target").alias("page"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+                F.struct(F.col("source").alias("page"), n.alias("o"), zero.alias("i")),
+                F.struct(F.col("target").alias("page"), zero.alias("o"), n.alias("i")),
             )
         ).alias("e")
     ).select("e.page", "e.o", "e.i")
@@ -49,10 +54,13 @@ def page_ends(edges: DataFrame) -> DataFrame:
 def page_table(edges: DataFrame) -> DataFrame:
     """(page, out_degree, in_degree) for every page, zero where a direction has no link.
 
-    One scan and one aggregation: each edge contributes one row per end.
+    The bag is folded into distinct pairs first, so repeated links are counted
+    once per task and the per-page aggregate sees each pair once; jobs that
+    also need the pairs share that shuffle.
     """
+    pairs = edges if "copies" in edges.columns else edge_copies(edges)
     return (
-        page_ends(edges)
+        page_ends(pairs)
         .groupBy("page")
         .agg(F.sum("o").cast("bigint").alias("out_degree"), F.sum("i").cast("bigint").alias("in_degree"))
     )
@@ -132,15 +140,20 @@ def predicate_counts(links: DataFrame) -> DataFrame:
 
 
 def graph_summary(edges: DataFrame) -> DataFrame:
-    """One-row profile: links, distinct links, self-links, pages, dangling, no in-links, hub links."""
-    pairs = edge_copies(edges).agg(
+    """One-row profile: links, distinct links, self-links, pages, dangling, no in-links, hub links.
+
+    Both halves start from the same fold into pairs, so the dump is scanned
+    and shuffled once (the second use reads the reused exchange).
+    """
+    pairs = edge_copies(edges)
+    pair_stats = pairs.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("links"),
         F.count(F.lit(1)).alias("distinct_links"),
         F.coalesce(F.sum(F.when(F.col("source") == F.col("target"), F.col("copies"))), F.lit(0))
         .cast("bigint")
         .alias("self_links"),
     )
-    pages = page_table(edges).agg(
+    pages = page_table(pairs).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("out_degree") == 0, 1)).alias("dangling"),
         F.count(F.when(F.col("in_degree") == 0, 1)).alias("no_inlinks"),
@@ -149,7 +162,7 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     # Stack the two one-row aggregates and fold them into one row (no join needed).
     cols = ["links", "distinct_links", "self_links", "pages", "dangling", "no_inlinks", "hub_links"]
     return (
-        pairs.unionByName(pages, allowMissingColumns=True)
+        pair_stats.unionByName(pages, allowMissingColumns=True)
         .agg(*[F.max(c).alias(c) for c in cols])
         .select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
     )
