@@ -13,6 +13,8 @@ from linkrank.operators import ranking as r
 from linkrank.operators.links import link_edges, well_formed_links
 from linkrank.operators.pagerank import pagerank as run_pagerank
 from linkrank.operators.pagerank import pagerank_to_tolerance, pagerank_trace, rank_inflow_by_source
+from linkrank.session import work_folder
+from linkrank.sources.sinks import write_table
 from linkrank.sources.tables import read_link_lines
 
 
@@ -129,10 +131,23 @@ def edition_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.keyed_edges(well_formed_links(lines), "edition")
 
 
-def ranks_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(edition, page, out_degree, pagerank): each edition's graph ranked on its own, in one run."""
+def edition_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(edition, page, out_degree, pagerank): each edition's graph ranked on its own, in one run.
+
+    Pages are keyed by (edition, page), so the disjoint edition graphs share
+    one loop and one set of shuffles instead of one job per edition.
+    """
     return r.unkey_ranks(run_pagerank(edition_edges(spark, data_dir), iterations=10), "edition")
 
 
+def ranks_per_edition(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rank every edition on its own and write one rank table partitioned by edition."""
+    path = path or work_folder(spark, "edition_ranks")
+    write_table(edition_ranks(spark, data_dir), path, partition_by=["edition"])
+    # An explicit schema keeps the edition a string whatever its folder name looks like.
+    schema = "page string, out_degree bigint, pagerank double, edition string"
+    return spark.read.schema(schema).parquet(path).select("edition", "page", "out_degree", "pagerank")
+
+
 def top_ranked_pages_per_edition(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return r.top_pages_per_group(ranks_per_edition(spark, data_dir), "edition", k)
+    return r.top_pages_per_group(edition_ranks(spark, data_dir), "edition", k)
