@@ -22,9 +22,9 @@ Execution plan, chosen for large skewed graphs:
 * Contributions are summed per target with a partial aggregate before the
   shuffle, so a hub target costs one row per task.
 * The sums are joined to the fixed page table (not to the previous ranks), so
-  each pass adds one linear step to the plan; the state is checkpointed to the
-  session's checkpoint folder every few passes to cut lineage and survive
-  executor loss.
+  each pass adds one linear step to the plan.  Passes are chained lazily and
+  the state is checkpointed to the session's checkpoint folder every five
+  passes, which cuts lineage, keeps plans small and survives executor loss.
 """
 
 from __future__ import annotations
@@ -316,31 +316,32 @@ def run_passes(
     missing_inflow: float = 0.0,
     checkpoint_interval: int = 5,
     decoded: bool = True,
+    cache_interval: int = 5,
 ) -> DataFrame:
     """Run ``iterations`` passes from rank 1.0; the result is checkpointed.
 
+    Every ``cache_interval`` passes the state is cached (partitioned by page)
+    so later passes plan against a shallow tree; every ``checkpoint_interval``
+    passes it is also written to the checkpoint folder, which bounds lineage.
     The result holds the pages as given, or their ids with ``decoded=False``.
-
-    Each pass's state is cached (partitioned by page) so the next pass plans
-    against a shallow tree; every ``checkpoint_interval`` passes the state is
-    also written to the checkpoint folder, which bounds lineage.
     """
     validate_parameters(iterations, damping, missing_inflow)
     state = initial_ranks(graph)
     previous = None
     for k in range(1, iterations + 1):
-        nxt = rank_pass(graph, state, damping, missing_inflow)
+        state = rank_pass(graph, state, damping, missing_inflow)
         if k == iterations:
-            state = nxt
             break
         if k % max(checkpoint_interval, 1) == 0:
-            nxt = materialize_partitioned(nxt, "page", graph.partitions)
+            state = materialize_partitioned(state, "page", graph.partitions)
+        elif k % max(cache_interval, 1) == 0:
+            state = state.persist(StorageLevel.MEMORY_AND_DISK)
+            state.count()
         else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
+            continue
         if previous is not None:
             previous.unpersist()
-        state = previous = nxt
+        previous = state
     final = decode(graph, state) if decoded else state
     out = materialize(final.select("page", "out_degree", "pagerank"))
     if previous is not None:
