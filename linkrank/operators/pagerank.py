@@ -192,10 +192,11 @@ def prepare_graph(
     pairs = lay_out(encoded, "source", n, sort=True)
     folded.unpersist()
     total_pairs = pairs.count()
-    # Filled now: a cache whose plan has not run yet does not report its
-    # partitioning, and every pass would re-shuffle the state.
+    # Both filled now: a cache whose plan has not run yet does not report its
+    # partitioning, so every pass would re-shuffle the state and decoding
+    # would re-shuffle the names.
     pages = lay_out(dictionary.select("page", "out_degree"), "page", n)
-    names = lay_out(dictionary.select("page", "name"), "page", n, eager=False)
+    names = lay_out(dictionary.select("page", "name"), "page", n)
     held = [pairs, pages, names]
 
     # Hot sources: more distinct targets than one partition's fair share (and
