@@ -99,7 +99,7 @@ class LinkGraph:
     hot_pairs  (source, target, copies) of hot sources, spread over all partitions, or None
     hot_pages  (page) of hot sources, at most ``partitions`` rows, or None
     pages      (page, out_degree) for every page, hash-partitioned by page
-    names      (page, name): the page id and the page as given, hash-partitioned by page
+    names      (page, name): the page id and the page as given (the checkpointed dictionary)
 
     Inside the graph a page is a dense 64-bit id, so every per-pass join,
     shuffle and aggregate works on longs instead of long IRI strings.
@@ -192,12 +192,13 @@ def prepare_graph(
     pairs = lay_out(encoded, "source", n, sort=True)
     folded.unpersist()
     total_pairs = pairs.count()
-    # Both filled now: a cache whose plan has not run yet does not report its
-    # partitioning, so every pass would re-shuffle the state and decoding
-    # would re-shuffle the names.
+    # Filled now: a cache whose plan has not run yet does not report its
+    # partitioning, and every pass would re-shuffle the state.
     pages = lay_out(dictionary.select("page", "out_degree"), "page", n)
-    names = lay_out(dictionary.select("page", "name"), "page", n)
-    held = [pairs, pages, names]
+    # Names are needed once, to decode results: they stay in the checkpointed
+    # dictionary rather than in memory through every pass.
+    names = dictionary.select("page", "name")
+    held = [pairs, pages]
 
     # Hot sources: more distinct targets than one partition's fair share (and
     # than ``min_hot_links``).  By construction there are at most n of them, so
@@ -213,12 +214,15 @@ def prepare_graph(
     cold = lay_out(marked.where(F.col("hot").isNull()).select("source", "target", "copies"), "source", n, sort=True)
     hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
     pairs.unpersist()
-    held = [cold, hot_pairs, pages, names]
+    held = [cold, hot_pairs, pages]
     return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, held, min_hot_links)
 
 
 def decode(graph: LinkGraph, state: DataFrame) -> DataFrame:
-    """Replace page ids by the pages as given; a co-partitioned join on the id."""
+    """Replace page ids by the pages as given.
+
+    The state is already partitioned by page id; only the names move, once.
+    """
     return state.join(graph.names, "page").drop("page").withColumnRenamed("name", "page")
 
 
