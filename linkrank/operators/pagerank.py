@@ -175,29 +175,46 @@ def prepare_graph(
     re-shuffled every pass to meet it.  ``dictionary`` (name, out_degree, page)
     may be given to reuse page ids fixed by an earlier run.
     """
-    spark = edges.sparkSession
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or shuffle_partitions(edges.sparkSession)
     folded = fold_pairs(edges)
     if dictionary is None:
         dictionary = page_dictionary(folded)
     # Encoding joins run once; a hub target's partition is split by adaptive
     # execution's skew-join handling, as both sides are shuffled here.
+    encoded = encode_pairs(folded, dictionary)
+    graph = layout_graph(encoded, dictionary.select("page", "out_degree"), dictionary.select("page", "name"), n, min_hot_links)
+    folded.unpersist()
+    return graph
+
+
+def encode_pairs(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(source, target, ...) with pages replaced by their ids from ``dictionary`` (name, page)."""
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
     dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
-    encoded = (
-        folded.join(src, "source")
+    rest = [c for c in pairs.columns if c not in ("source", "target")]
+    return (
+        pairs.join(src, "source")
         .join(dst, "target")
-        .select(F.col("src").alias("source"), F.col("dst").alias("target"), "copies")
+        .select(F.col("src").alias("source"), F.col("dst").alias("target"), *rest)
     )
+
+
+def layout_graph(
+    encoded: DataFrame,
+    pages: DataFrame,
+    names: DataFrame,
+    partitions: int | None = None,
+    min_hot_links: int = MIN_HOT_LINKS,
+) -> LinkGraph:
+    """Lay out id-encoded pairs (source, target, copies) and pages (page, out_degree) for the passes."""
+    spark = encoded.sparkSession
+    n = partitions or shuffle_partitions(spark)
     pairs = lay_out(encoded, "source", n, sort=True)
-    folded.unpersist()
     total_pairs = pairs.count()
     # Filled now: a cache whose plan has not run yet does not report its
-    # partitioning, and every pass would re-shuffle the state.
-    pages = lay_out(dictionary.select("page", "out_degree"), "page", n)
-    # Names are needed once, to decode results: they stay in the checkpointed
-    # dictionary rather than in memory through every pass.
-    names = dictionary.select("page", "name")
+    # partitioning, and every pass would re-shuffle the state.  Names are
+    # needed once, to decode results, so they are not held in memory.
+    pages = lay_out(pages, "page", n)
     held = [pairs, pages]
 
     # Hot sources: more distinct targets than one partition's fair share (and
