@@ -179,24 +179,53 @@ def prepare_graph(
     folded = fold_pairs(edges)
     if dictionary is None:
         dictionary = page_dictionary(folded)
-    # Encoding joins run once; a hub target's partition is split by adaptive
-    # execution's skew-join handling, as both sides are shuffled here.
-    encoded = encode_pairs(folded, dictionary)
+    encoded = encode_pairs(folded, dictionary, n, min_hot_links)
     graph = layout_graph(encoded, dictionary.select("page", "out_degree"), dictionary.select("page", "name"), n, min_hot_links)
     folded.unpersist()
     return graph
 
 
-def encode_pairs(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(source, target, ...) with pages replaced by their ids from ``dictionary`` (name, page)."""
+def hot_keys(df: DataFrame, key: str, total: int, partitions: int, min_hot_rows: int = MIN_HOT_LINKS) -> list:
+    """Keys held by more rows of ``df`` than one partition's fair share (and than ``min_hot_rows``).
+
+    There are at most ``partitions`` of them by construction, so the list is
+    small enough to collect; the count is a partial aggregate.
+    """
+    threshold = max(total // max(partitions, 1), min_hot_rows, 1)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return [r[0] for r in counts.where(F.col("rows") > threshold).select(key).collect()]
+
+
+def split_lookup(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataFrame:
+    """Inner-join ``lookup`` (one row per ``key``) onto ``df``; ``hot`` keys take a broadcast.
+
+    A hot key's rows stay spread over the tasks that hold them instead of
+    meeting in the one task that owns the key in a shuffle join.
+    """
+    if not hot:
+        return df.join(lookup, key)
+    is_hot = F.col(key).isin(hot)
+    return df.where(~is_hot).join(lookup, key).unionByName(df.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key))
+
+
+def encode_pairs(
+    pairs: DataFrame, dictionary: DataFrame, partitions: int | None = None, min_hot_rows: int = MIN_HOT_LINKS
+) -> DataFrame:
+    """(source, target, ...) with pages replaced by their ids from ``dictionary`` (name, page).
+
+    ``pairs`` should be cached or checkpointed: it is read to find hot pages
+    (a hub target, a source with a huge fan-out), which then meet their ids
+    through a bounded broadcast.
+    """
+    n = partitions or shuffle_partitions(pairs.sparkSession)
+    total = pairs.count()
+    hot_src = hot_keys(pairs, "source", total, n, min_hot_rows)
+    hot_dst = hot_keys(pairs, "target", total, n, min_hot_rows)
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
     dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
     rest = [c for c in pairs.columns if c not in ("source", "target")]
-    return (
-        pairs.join(src, "source")
-        .join(dst, "target")
-        .select(F.col("src").alias("source"), F.col("dst").alias("target"), *rest)
-    )
+    with_both = split_lookup(split_lookup(pairs, "source", src, hot_src), "target", dst, hot_dst)
+    return with_both.select(F.col("src").alias("source"), F.col("dst").alias("target"), *rest)
 
 
 def layout_graph(
@@ -243,34 +272,23 @@ def decode(graph: LinkGraph, state: DataFrame) -> DataFrame:
     return state.join(graph.names, "page").drop("page").withColumnRenamed("name", "page")
 
 
-def _attach_names(graph: LinkGraph, df: DataFrame, key: str, total: int) -> DataFrame:
-    """Replace the page ids in ``df[key]`` by page names.
+def decode_pairs(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
+    """Replace the source and target ids of a pair table by the pages as given.
 
-    Ids that occur in more rows than one partition's fair share (at most
-    ``graph.partitions`` of them, so a small collected list) take their names
-    through a broadcast; all others through a shuffle join.  A hub page never
-    pulls its rows into one task.
+    ``pairs`` should be materialized: it is read to find hot pages, which take
+    their names through a bounded broadcast.
     """
-    names = graph.names.select(F.col("page").alias(key), F.col("name").alias(f"{key}_name"))
-    threshold = max(total // graph.partitions, graph.min_hot_links, 1)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    hot = [r[0] for r in counts.where(F.col("rows") > threshold).select(key).collect()]
-    if not hot:
-        joined = df.join(names, key)
-    else:
-        is_hot = F.col(key).isin(hot)
-        joined = df.where(~is_hot).join(names, key).unionByName(
-            df.where(is_hot).join(F.broadcast(names.where(is_hot)), key)
-        )
-    return joined.drop(key).withColumnRenamed(f"{key}_name", key)
-
-
-def decode_pairs(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
-    """Replace the source and target ids of a pair table by the pages as given."""
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     total = pairs.count()
-    out = _attach_names(graph, _attach_names(graph, pairs, "source", total), "target", total)
-    return out
+    hot_src = hot_keys(pairs, "source", total, graph.partitions, graph.min_hot_links)
+    hot_dst = hot_keys(pairs, "target", total, graph.partitions, graph.min_hot_links)
+    src = graph.names.select(F.col("page").alias("source"), F.col("name").alias("source_name"))
+    dst = graph.names.select(F.col("page").alias("target"), F.col("name").alias("target_name"))
+    named = split_lookup(split_lookup(pairs, "source", src, hot_src), "target", dst, hot_dst)
+    return (
+        named.drop("source", "target")
+        .withColumnRenamed("source_name", "source")
+        .withColumnRenamed("target_name", "target")
+    )
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
@@ -469,11 +487,12 @@ def rank_inflow_by_source(
     graph = prepare_graph(edges)
     try:
         ranks = run_passes(graph, iterations, damping, decoded=False)
-        shares = pair_shares(graph, ranks).select(
-            "source", "target", "copies", (F.col("copies") * F.col("share")).alias("contribution")
+        shares = materialize(
+            pair_shares(graph, ranks).select(
+                "source", "target", "copies", (F.col("copies") * F.col("share")).alias("contribution")
+            )
         )
         out = materialize(decode_pairs(graph, shares).select("source", "target", "copies", "contribution"))
-        shares.unpersist()
     finally:
         graph.release()
     return out
