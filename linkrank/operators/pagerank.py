@@ -185,15 +185,24 @@ def prepare_graph(
     return graph
 
 
-def hot_keys(df: DataFrame, key: str, total: int, partitions: int, min_hot_rows: int = MIN_HOT_LINKS) -> list:
-    """Keys held by more rows of ``df`` than one partition's fair share (and than ``min_hot_rows``).
-
-    There are at most ``partitions`` of them by construction, so the list is
-    small enough to collect; the count is a partial aggregate.
+def hot_keys(
+    df: DataFrame, keys: list[str], total: int, partitions: int, min_hot_rows: int = MIN_HOT_LINKS
+) -> dict[str, list]:
+    """Per column of ``keys``: the values held by more rows than one partition's fair share.
+
+    Also above ``min_hot_rows``.  There are at most ``partitions`` per column by
+    construction, so the lists are small enough to collect.  One partial
+    aggregate counts all columns at once.
     """
     threshold = max(total // max(partitions, 1), min_hot_rows, 1)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    return [r[0] for r in counts.where(F.col("rows") > threshold).select(key).collect()]
+    sides = df.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("side"), F.col(k).alias("key")) for k in keys])).alias("e")
+    ).select("e.side", "e.key")
+    counts = sides.groupBy("side", "key").agg(F.count(F.lit(1)).alias("rows"))
+    found: dict[str, list] = {k: [] for k in keys}
+    for r in counts.where(F.col("rows") > threshold).select("side", "key").collect():
+        found[r["side"]].append(r["key"])
+    return found
 
 
 def split_lookup(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataFrame:
@@ -218,13 +227,11 @@ def encode_pairs(
     through a bounded broadcast.
     """
     n = partitions or shuffle_partitions(pairs.sparkSession)
-    total = pairs.count()
-    hot_src = hot_keys(pairs, "source", total, n, min_hot_rows)
-    hot_dst = hot_keys(pairs, "target", total, n, min_hot_rows)
+    hot = hot_keys(pairs, ["source", "target"], pairs.count(), n, min_hot_rows)
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
     dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
     rest = [c for c in pairs.columns if c not in ("source", "target")]
-    with_both = split_lookup(split_lookup(pairs, "source", src, hot_src), "target", dst, hot_dst)
+    with_both = split_lookup(split_lookup(pairs, "source", src, hot["source"]), "target", dst, hot["target"])
     return with_both.select(F.col("src").alias("source"), F.col("dst").alias("target"), *rest)
 
 
@@ -278,12 +285,10 @@ def decode_pairs(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
     ``pairs`` should be materialized: it is read to find hot pages, which take
     their names through a bounded broadcast.
     """
-    total = pairs.count()
-    hot_src = hot_keys(pairs, "source", total, graph.partitions, graph.min_hot_links)
-    hot_dst = hot_keys(pairs, "target", total, graph.partitions, graph.min_hot_links)
+    hot = hot_keys(pairs, ["source", "target"], pairs.count(), graph.partitions, graph.min_hot_links)
     src = graph.names.select(F.col("page").alias("source"), F.col("name").alias("source_name"))
     dst = graph.names.select(F.col("page").alias("target"), F.col("name").alias("target_name"))
-    named = split_lookup(split_lookup(pairs, "source", src, hot_src), "target", dst, hot_dst)
+    named = split_lookup(split_lookup(pairs, "source", src, hot["source"]), "target", dst, hot["target"])
     return (
         named.drop("source", "target")
         .withColumnRenamed("source_name", "source")
