@@ -169,18 +169,29 @@ def graph_summary(edges: DataFrame) -> DataFrame:
 
 
 def edition_summary(lines: DataFrame) -> DataFrame:
-    """Per edition: lines, well-formed links, distinct links, pages and linking pages."""
-    from linkrank.functions.lines import edition_of, is_well_formed
-    from linkrank.operators.links import well_formed_links
+    """Per edition: lines, well-formed links, distinct links, pages and linking pages.
 
-    line_counts = lines.groupBy(edition_of("dump_file").alias("edition")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(is_well_formed("line"), 1)).alias("links"),
+    One scan: every line is folded into (edition, source, target) with a
+    count, malformed lines into a null pair, so line and link counts and the
+    page counts all derive from that one partially aggregated shuffle.
+    """
+    from linkrank.functions.lines import edition_of, field, fields, is_well_formed, strip_ends
+
+    parts = fields("line")
+    ok = is_well_formed("line")
+    tagged = lines.select(
+        edition_of("dump_file").alias("edition"),
+        F.when(ok, strip_ends(field(parts, 1))).alias("source"),
+        F.when(ok, strip_ends(field(parts, 3))).alias("target"),
+    )
+    pairs = tagged.groupBy("edition", "source", "target").agg(F.count(F.lit(1)).alias("copies"))
+    linked = F.col("source").isNotNull()
+    per_edition = pairs.groupBy("edition").agg(
+        F.sum("copies").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(linked, F.col("copies"))), F.lit(0)).cast("bigint").alias("links"),
+        F.count(F.when(linked, 1)).alias("distinct_links"),
     )
-    links = well_formed_links(lines.select("dump_file", "line")).select("edition", "source", "target")
-    pairs = links.groupBy("edition", "source", "target").agg(F.count(F.lit(1)).alias("copies"))
-    pair_counts = pairs.groupBy("edition").agg(F.count(F.lit(1)).alias("distinct_links"))
-    ends = pairs.select(
+    ends = pairs.where(linked).select(
         "edition",
         F.explode(
             F.array(
@@ -195,15 +206,11 @@ def edition_summary(lines: DataFrame) -> DataFrame:
         .groupBy("edition")
         .agg(F.count(F.lit(1)).alias("pages"), F.sum("is_source").cast("bigint").alias("sources"))
     )
-    return (
-        line_counts.join(pair_counts, "edition", "left")
-        .join(page_counts, "edition", "left")
-        .select(
-            "edition",
-            "lines",
-            "links",
-            F.coalesce("distinct_links", F.lit(0)).alias("distinct_links"),
-            F.coalesce("pages", F.lit(0)).alias("pages"),
-            F.coalesce("sources", F.lit(0)).alias("sources"),
-        )
+    return per_edition.join(page_counts, "edition", "left").select(
+        "edition",
+        "lines",
+        "links",
+        "distinct_links",
+        F.coalesce("pages", F.lit(0)).alias("pages"),
+        F.coalesce("sources", F.lit(0)).alias("sources"),
     )
