@@ -171,9 +171,9 @@ def graph_summary(edges: DataFrame) -> DataFrame:
 def edition_summary(lines: DataFrame) -> DataFrame:
     """Per edition: lines, well-formed links, distinct links, pages and linking pages.
 
-    One scan: every line is folded into (edition, source, target) with a
-    count, malformed lines into a null pair, so line and link counts and the
-    page counts all derive from that one partially aggregated shuffle.
+    Every line is folded into (edition, source, target) with a count,
+    malformed lines into a null pair; line, link and page counts all derive
+    from that partially aggregated fold.
     """
     from linkrank.functions.lines import edition_of, field, fields, is_well_formed, strip_ends
 
@@ -191,7 +191,8 @@ def edition_summary(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(linked, F.col("copies"))), F.lit(0)).cast("bigint").alias("links"),
         F.count(F.when(linked, 1)).alias("distinct_links"),
     )
-    ends = pairs.where(linked).select(
+    # Malformed lines give a null page, which the counts below skip.
+    ends = pairs.select(
         "edition",
         F.explode(
             F.array(
@@ -204,7 +205,12 @@ def edition_summary(lines: DataFrame) -> DataFrame:
         ends.groupBy("edition", "page")
         .agg(F.max("o").alias("is_source"))
         .groupBy("edition")
-        .agg(F.count(F.lit(1)).alias("pages"), F.sum("is_source").cast("bigint").alias("sources"))
+        .agg(
+            F.count("page").alias("pages"),
+            F.coalesce(F.sum(F.when(F.col("page").isNotNull(), F.col("is_source"))), F.lit(0))
+            .cast("bigint")
+            .alias("sources"),
+        )
     )
     return per_edition.join(page_counts, "edition", "left").select(
         "edition",
