@@ -1,0 +1,39 @@
+"""Connected components by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkrank.llm.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for links (a, b) of comparable ids.
+
+    Every step relinks nodes to the smallest neighbour they know of, so the
+    number of steps grows with the logarithm of a component's size.  Aggregates
+    run before every shuffle, and no step gathers a node's neighbours.
+    """
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
+        large = both.join(smallest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("to"))
+        small = large.join(smallest, "a")
+        links = stored(
+            small.select("a", F.col("to").alias("b"))
+            .union(small.select(F.col("b"), F.col("to")))
+            .where("a <> b")
+            .distinct(),
+            "links",
+        )
+        new = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if new == state:
+            break
+        state = new
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select(F.col("b"), F.col("b")).distinct()
+    )
