@@ -105,7 +105,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ``trusted`` holds the ``doc_id`` of trusted documents.  Without any, all
     ratios are 0.
     """
-    marked = docs.select("doc_id", "text").join(
+    # One join strategy at every size: trusted ids grow with the corpus.
+    marked = docs.select("doc_id", "text").hint("merge").join(
         trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left"
     )
     singles = F.transform("words", lambda w: _bucket(w))
