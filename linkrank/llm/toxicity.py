@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 ORDERS = (4, 5, 6)
 BUCKETS = 1 << 20
 #: Training reads at most this many labelled texts, chosen by a hash of their id.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 12_000
 #: Tasks that count training n-grams; each sends two counts per bucket to the driver.
 COUNTING_TASKS = 8
 #: A feature counts if its log-count ratio, less two standard errors, is still above this.
 MIN_RATIO = 0.7
-MAX_FEATURES = 20_000
+MAX_FEATURES = 8_000
 #: Characters hashed at a time; bounds a task's memory whatever the text lengths are.
 BLOCK_CHARS = 2_000_000
 
@@ -138,7 +138,7 @@ def _fit_logistic(rows: np.ndarray, features: np.ndarray, scale: np.ndarray, tox
     """Accelerated gradient descent on the regularised logistic loss over sparse binary features."""
     n, width = len(toxic), len(scale)
     weights, bias = np.zeros(width), float(np.log((toxic.sum() + 0.5) / (n - toxic.sum() + 0.5)))
-    value = scale[features]
+    value = scale[features].astype(np.float32)
     norm = np.bincount(rows, weights=value**2, minlength=n).mean() + 1.0
     rate, penalty = 4.0 / norm, 0.1 / n
     ahead, ahead_bias = weights, bias
@@ -162,7 +162,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     """
     rows = _training_rows(docs, labels, max_rows)
     counted = rows.repartition(COUNTING_TASKS).mapInPandas(_count_features, "others long, toxics long, counts binary")
-    texts, counts = np.zeros(2), np.zeros((2, BUCKETS))
+    texts, counts = np.zeros(2), np.zeros((2, BUCKETS), dtype=np.int32)
     for r in counted.toLocalIterator():
         texts += (r["others"], r["toxics"])
         counts += np.frombuffer(r["counts"], dtype="<i4").reshape(2, BUCKETS)
@@ -182,7 +182,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
         toxic.append(r["toxic"])
         features.append(np.frombuffer(r["features"], dtype="<u4"))
     row = np.repeat(np.arange(len(toxic)), [len(f) for f in features])
-    weights, bias = _fit_logistic(row, np.searchsorted(chosen, np.concatenate(features)), ratio[chosen], np.asarray(toxic))
+    column = np.searchsorted(chosen, np.concatenate(features))
+    del features, counts, smooth, sure
+    weights, bias = _fit_logistic(row, column, ratio[chosen], np.asarray(toxic))
     unused[chosen] = weights * ratio[chosen]
     return ToxicityModel(unused, float(bias))
 
