@@ -54,13 +54,11 @@ def page_ends(edges: DataFrame) -> DataFrame:
 def page_table(edges: DataFrame) -> DataFrame:
     """(page, out_degree, in_degree) for every page, zero where a direction has no link.
 
-    The bag is folded into distinct pairs first, so repeated links are counted
-    once per task and the per-page aggregate sees each pair once; jobs that
-    also need the pairs share that shuffle.
+    Both ends of every link are counted per page inside each task first, so one
+    shuffle of partial counts is all that moves.
     """
-    pairs = edges if "copies" in edges.columns else edge_copies(edges)
     return (
-        page_ends(pairs)
+        page_ends(edges)
         .groupBy("page")
         .agg(F.sum("o").cast("bigint").alias("out_degree"), F.sum("i").cast("bigint").alias("in_degree"))
     )

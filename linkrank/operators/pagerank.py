@@ -34,7 +34,6 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrank.session import ensure_checkpoint_dir, shuffle_partitions
 
@@ -112,7 +111,6 @@ class LinkGraph:
     names: DataFrame
     partitions: int
     held: list = field(default_factory=list)
-    min_hot_links: int = 100_000
 
     def release(self) -> None:
         for df in self.held:
@@ -120,10 +118,6 @@ class LinkGraph:
         self.held.clear()
 
 
-# A source needs splitting only when its links alone would overload a task.
-MIN_HOT_LINKS = 100_000
-
-
 def fold_pairs(edges: DataFrame) -> DataFrame:
     """(source, target, copies): the edge bag folded into distinct pairs, cached.
 
@@ -165,7 +159,6 @@ def page_dictionary(pairs: DataFrame) -> DataFrame:
 def prepare_graph(
     edges: DataFrame,
     partitions: int | None = None,
-    min_hot_links: int = MIN_HOT_LINKS,
     dictionary: DataFrame | None = None,
 ) -> LinkGraph:
     """Fold an edge bag into the co-partitioned, id-encoded layout the rank passes use.
@@ -179,47 +172,39 @@ def prepare_graph(
     folded = fold_pairs(edges)
     if dictionary is None:
         dictionary = page_dictionary(folded)
-    encoded = encode_pairs(folded, dictionary, n, min_hot_links)
-    graph = layout_graph(encoded, dictionary.select("page", "out_degree"), dictionary.select("page", "name"), n, min_hot_links)
+    encoded = encode_pairs(folded, dictionary, n)
+    graph = layout_graph(encoded, dictionary.select("page", "out_degree"), dictionary.select("page", "name"), n)
     folded.unpersist()
     return graph
 
 
-def hot_keys(
-    df: DataFrame, keys: list[str], total: int, partitions: int, min_hot_rows: int = MIN_HOT_LINKS
-) -> dict[str, list]:
-    """Per column of ``keys``: the values held by more rows than one partition's fair share.
+def hot_keys(df: DataFrame, key: str, partitions: int, total: int | None = None) -> DataFrame | None:
+    """(``key``): the values held by more rows than one partition's fair share; None if there are none.
 
-    Also above ``min_hot_rows``.  There are at most ``partitions`` per column by
-    construction, so the lists are small enough to collect.  One partial
-    aggregate counts all columns at once.
+    There are fewer than ``partitions`` of them by construction, so the frame
+    may be broadcast.  Counting is a partial aggregate: no key's rows meet in
+    one task.
     """
-    threshold = max(total // max(partitions, 1), min_hot_rows, 1)
-    sides = df.select(
-        F.explode(F.array(*[F.struct(F.lit(k).alias("side"), F.col(k).alias("key")) for k in keys])).alias("e")
-    ).select("e.side", "e.key")
-    counts = sides.groupBy("side", "key").agg(F.count(F.lit(1)).alias("rows"))
-    found: dict[str, list] = {k: [] for k in keys}
-    for r in counts.where(F.col("rows") > threshold).select("side", "key").collect():
-        found[r["side"]].append(r["key"])
-    return found
-
-
-def split_lookup(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataFrame:
+    total = df.count() if total is None else total
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    hot = materialize(counts.where(F.col("rows") > max(total // max(partitions, 1), 1)).select(key))
+    return None if hot.isEmpty() else hot
+
+
+def split_lookup(df: DataFrame, key: str, lookup: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Inner-join ``lookup`` (one row per ``key``) onto ``df``; ``hot`` keys take a broadcast.
 
     A hot key's rows stay spread over the tasks that hold them instead of
     meeting in the one task that owns the key in a shuffle join.
     """
-    if not hot:
+    if hot is None:
         return df.join(lookup, key)
-    is_hot = F.col(key).isin(hot)
-    return df.where(~is_hot).join(lookup, key).unionByName(df.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key))
+    few = F.broadcast(hot)
+    spread = df.join(few, key, "left_semi").join(F.broadcast(lookup.join(few, key, "left_semi")), key)
+    return df.join(few, key, "left_anti").join(lookup, key).unionByName(spread)
 
 
-def encode_pairs(
-    pairs: DataFrame, dictionary: DataFrame, partitions: int | None = None, min_hot_rows: int = MIN_HOT_LINKS
-) -> DataFrame:
+def encode_pairs(pairs: DataFrame, dictionary: DataFrame, partitions: int | None = None) -> DataFrame:
     """(source, target, ...) with pages replaced by their ids from ``dictionary`` (name, page).
 
     ``pairs`` should be cached or checkpointed: it is read to find hot pages
@@ -227,48 +212,37 @@ def encode_pairs(
     through a bounded broadcast.
     """
     n = partitions or shuffle_partitions(pairs.sparkSession)
-    hot = hot_keys(pairs, ["source", "target"], pairs.count(), n, min_hot_rows)
+    total = pairs.count()
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
     dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
     rest = [c for c in pairs.columns if c not in ("source", "target")]
-    with_both = split_lookup(split_lookup(pairs, "source", src, hot["source"]), "target", dst, hot["target"])
+    with_source = split_lookup(pairs, "source", src, hot_keys(pairs, "source", n, total))
+    with_both = split_lookup(with_source, "target", dst, hot_keys(pairs, "target", n, total))
     return with_both.select(F.col("src").alias("source"), F.col("dst").alias("target"), *rest)
 
 
-def layout_graph(
-    encoded: DataFrame,
-    pages: DataFrame,
-    names: DataFrame,
-    partitions: int | None = None,
-    min_hot_links: int = MIN_HOT_LINKS,
-) -> LinkGraph:
-    """Lay out id-encoded pairs (source, target, copies) and pages (page, out_degree) for the passes."""
-    spark = encoded.sparkSession
-    n = partitions or shuffle_partitions(spark)
-    pairs = lay_out(encoded, "source", n, sort=True)
-    total_pairs = pairs.count()
+def layout_graph(encoded: DataFrame, pages: DataFrame, names: DataFrame, partitions: int | None = None) -> LinkGraph:
+    """Lay out id-encoded pairs (source, target, copies) and pages (page, out_degree) for the passes.
+
+    Hot sources are found first, so that only the links of the others are ever
+    dealt out by source.
+    """
+    n = partitions or shuffle_partitions(encoded.sparkSession)
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_keys(encoded, "source", n)
     # Filled now: a cache whose plan has not run yet does not report its
     # partitioning, and every pass would re-shuffle the state.  Names are
     # needed once, to decode results, so they are not held in memory.
     pages = lay_out(pages, "page", n)
-    held = [pairs, pages]
-
-    # Hot sources: more distinct targets than one partition's fair share (and
-    # than ``min_hot_links``).  By construction there are at most n of them, so
-    # their list is small enough to collect and to broadcast.  The pairs are
-    # already partitioned by source, so counting fan-out needs no shuffle.
-    threshold = max(total_pairs // n, min_hot_links, 1)
-    fan_out = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("targets"))
-    hot_list = [r[0] for r in fan_out.where(F.col("targets") > threshold).select("source").collect()]
-    if not hot_list:
-        return LinkGraph(pairs, None, None, pages, names, n, held, min_hot_links)
-    hot_pages = spark.createDataFrame([(h,) for h in hot_list], T.StructType([T.StructField("page", T.LongType())]))
-    marked = pairs.join(F.broadcast(hot_pages.withColumn("hot", F.lit(True))), pairs.source == hot_pages.page, "left")
-    cold = lay_out(marked.where(F.col("hot").isNull()).select("source", "target", "copies"), "source", n, sort=True)
-    hot_pairs = lay_out(marked.where(F.col("hot")).select("source", "target", "copies"), "target", n)
-    pairs.unpersist()
-    held = [cold, hot_pairs, pages]
-    return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, held, min_hot_links)
+    if hot is None:
+        cold, hot_pairs, hot_pages = lay_out(encoded, "source", n, sort=True), None, None
+    else:
+        few = F.broadcast(hot)
+        cold = lay_out(encoded.join(few, "source", "left_anti"), "source", n, sort=True)
+        hot_pairs = lay_out(encoded.join(few, "source", "left_semi"), "target", n)
+        hot_pages = hot.withColumnRenamed("source", "page")
+    encoded.unpersist()
+    return LinkGraph(cold, hot_pairs, hot_pages, pages, names, n, [x for x in (cold, hot_pairs, pages) if x is not None])
 
 
 def decode(graph: LinkGraph, state: DataFrame) -> DataFrame:
@@ -285,10 +259,11 @@ def decode_pairs(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
     ``pairs`` should be materialized: it is read to find hot pages, which take
     their names through a bounded broadcast.
     """
-    hot = hot_keys(pairs, ["source", "target"], pairs.count(), graph.partitions, graph.min_hot_links)
+    total = pairs.count()
     src = graph.names.select(F.col("page").alias("source"), F.col("name").alias("source_name"))
     dst = graph.names.select(F.col("page").alias("target"), F.col("name").alias("target_name"))
-    named = split_lookup(split_lookup(pairs, "source", src, hot["source"]), "target", dst, hot["target"])
+    named = split_lookup(pairs, "source", src, hot_keys(pairs, "source", graph.partitions, total))
+    named = split_lookup(named, "target", dst, hot_keys(pairs, "target", graph.partitions, total))
     return (
         named.drop("source", "target")
         .withColumnRenamed("source_name", "source")
@@ -430,10 +405,12 @@ def pagerank_trace(
     validate_parameters(iterations, damping, missing_inflow)
     graph = prepare_graph(edges)
     try:
-        state = materialize(initial_ranks(graph).withColumn("previous", F.lit(None).cast("double")))
+        state = initial_ranks(graph).withColumn("previous", F.lit(None).cast("double"))
         rows = [_trace_row(state, 0)]
         for k in range(1, iterations + 1):
-            state = materialize(rank_pass(graph, state.drop("previous"), damping, missing_inflow, keep_previous=True))
+            moved = rank_pass(graph, state.drop("previous"), damping, missing_inflow, keep_previous=True)
+            state = materialize_partitioned(moved, "page", graph.partitions)
+            graph.held.append(state)
             rows.append(_trace_row(state, k))
     finally:
         graph.release()
@@ -472,7 +449,9 @@ def pagerank_to_tolerance(
         state = initial_ranks(graph)
         passes = 0
         while passes < max_iterations:
-            state = materialize(rank_pass(graph, state, damping, missing_inflow, keep_previous=True))
+            moved = rank_pass(graph, state, damping, missing_inflow, keep_previous=True)
+            state = materialize_partitioned(moved, "page", graph.partitions)
+            graph.held.append(state)
             passes += 1
             change = state.agg(F.max(F.abs(F.col("pagerank") - F.col("previous")))).first()[0]
             state = state.drop("previous")

@@ -4,18 +4,22 @@
   sketches merge map-side, so only one small sketch per task and edition moves.
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), also merged
   map-side; the error bound is on rank position, ``1 / accuracy``.
-* heavy-hitter targets: per-target counts with a map-side partial aggregate
-  (exact, so within any error bound), filtered against a share of all links.
+* heavy-hitter targets: a frequent-items sketch (``approx_top_k``), merged
+  map-side like the others.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # Rank error of 1/ACCURACY of the row count: well inside a +-0.001 position bound.
 ACCURACY = 100_000
+# Items a frequent-items sketch holds; its error is a few times the reciprocal of this.
+TRACKED_TARGETS = 50_000
 
 
 def approx_distinct_pages(links: DataFrame, group: str = "edition", rsd: float = 0.01) -> DataFrame:
@@ -50,12 +54,14 @@ def approx_degree_quantiles(edges: DataFrame, quantiles=QUANTILES, accuracy: int
 def heavy_targets(edges: DataFrame, share: float = 0.01) -> DataFrame:
     """(page, links_estimate): targets entered by more than ``share`` of all links.
 
-    The link total is a scalar subquery (a one-row aggregate); per-target
-    counts are partially aggregated before the shuffle.
+    One pass: a frequent-items sketch and the link count come from the same
+    aggregate, and only one sketch per task moves.  Estimates are off by at most
+    a few ten-thousandths of all links.
     """
-    counted = edges.groupBy(F.col("target").alias("page")).agg(F.count(F.lit(1)).alias("n"))
-    total = edges.agg(F.count(F.lit(1)).alias("total"))
+    most = math.ceil(1 / share) + 28
+    found = edges.agg(F.expr(f"approx_top_k(target, {most}, {TRACKED_TARGETS})").alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        counted.where(F.col("n") > F.lit(share) * total.select("total").scalar())
-        .select("page", F.col("n").cast("double").alias("links_estimate"))
+        found.select(F.explode("top").alias("t"), "total")
+        .where(F.col("t.count") > F.lit(share) * F.col("total"))
+        .select(F.col("t.item").alias("page"), F.col("t.count").cast("double").alias("links_estimate"))
     )

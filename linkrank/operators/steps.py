@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import page_degrees
+from linkrank.operators.pagerank import materialize, split_lookup
+from linkrank.session import shuffle_partitions
 
 
 def init_ranks(degrees: DataFrame) -> DataFrame:
@@ -21,10 +23,16 @@ def init_ranks(degrees: DataFrame) -> DataFrame:
 
 
 def join_edges_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Each edge of the bag with its source's out_degree and rank."""
-    return edges.select("source", "target").join(
-        ranks.select(F.col("page").alias("source"), "out_degree", "pagerank"), "source"
-    )
+    """Each edge of the bag with its source's out_degree and rank.
+
+    The ranks are materialized: out-degrees tell which sources hold more than a
+    partition's fair share of the links, and those meet their links through a
+    bounded broadcast.
+    """
+    ranks = materialize(ranks.select(F.col("page").alias("source"), "out_degree", "pagerank"))
+    total = ranks.agg(F.sum("out_degree")).first()[0] or 0
+    hot = ranks.where(F.col("out_degree") > max(total // shuffle_partitions(edges.sparkSession), 1)).select("source")
+    return split_lookup(edges.select("source", "target"), "source", ranks, hot)
 
 
 def edge_contributions(joined: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from linkrank.sources.tables import read_link_lines, read_run_reports
 # report label and report time.
 DEFAULT_SECONDS = 12.5
 DEFAULT_LABEL = "SQL_Singlenode"
-DEFAULT_REPORT_TIME = datetime(2024, 11, 14, 12, 45, 3)
+DEFAULT_REPORT_TIME = datetime(2000, 1, 1)
 
 
 def parsed_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:

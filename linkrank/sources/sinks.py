@@ -5,9 +5,11 @@ Writers never overwrite: an existing target folder is refused.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.functions.reports import report_text
 from linkrank.operators.ranking import argmax_page
@@ -33,17 +35,23 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def write_table_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path`` unless an earlier run already committed it there.
 
-    Spark's file commit protocol publishes a job's files only at job commit
-    and then writes ``_SUCCESS``; a run stopped before that leaves nothing
-    visible, so appending on a rerun neither loses nor duplicates rows, and a
-    committed folder is left as it is.
+    The table is written to a hidden folder beside ``path``, which takes the
+    name ``path`` only once it is complete.  A run stopped at any point leaves
+    no part of a table at ``path``, so a rerun neither loses nor doubles rows.
+    A folder at ``path`` that holds files but no finished table is refused.
     """
-    if is_committed(df.sparkSession, path):
+    spark = df.sparkSession
+    path = path.rstrip("/")
+    if is_committed(spark, path):
         return path
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    parent, _, name = path.rpartition("/")
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}-{name.replace('=', '-')}"
+    write_table(df, attempt, partition_by)
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} holds files of an unfinished write by another tool; remove them first")
     return path
 
 
@@ -62,13 +70,9 @@ def cluster_label(variant: str, cluster: str) -> str:
     return f"{variant}_{cluster.capitalize()}node"
 
 
-def report_frame(ranks: DataFrame, seconds: float, bracket_pages: bool = False) -> DataFrame:
+def report_frame(ranks: DataFrame, seconds: float) -> DataFrame:
     """(value): the two-line report of a rank table's top page, or no row for an empty table."""
-    from pyspark.sql import functions as F
-
-    top = argmax_page(ranks)
-    page = F.concat(F.lit("<"), F.col("page"), F.lit(">")) if bracket_pages else F.col("page")
-    return top.select(report_text(seconds, page, F.col("pagerank")).alias("value"))
+    return argmax_page(ranks).select(report_text(seconds, F.col("page"), F.col("pagerank")).alias("value"))
 
 
 def write_report_text(report: DataFrame, base: str, label: str, at: datetime) -> str:

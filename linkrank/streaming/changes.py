@@ -1,32 +1,25 @@
 """Structured Streaming jobs over the link change feed.
 
-The feed is read as a stream of Parquet files.  Delivery is at least once, so
-events are de-duplicated by change_id within a watermark on arrival time
-(copies are identical rows, so they share received_at); the watermark bounds
-the de-duplication state.
-
-Sinks are append-only and idempotent per micro-batch: ``foreachBatch`` writes
-batch N into ``<path>/batch_id=N`` only if that folder was not committed
-before, so a batch replayed after a restart is neither lost nor doubled.
-Readers turn those logs into the current table.
+The feed is read as a stream of Parquet files.  Delivery is at least once and
+may be late by any time; no event is dropped for it.  Counts remember the ids
+of counted events.  Link tables need no memory: the newest event of a link wins
+however often and in whatever order events come.
+
+Sinks are idempotent per micro-batch: ``foreachBatch`` writes batch N into
+``<path>/batch_id=N`` only if that folder was not committed before, so a batch
+replayed after a restart is neither lost nor doubled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkrank.operators.changes import normalized_op, utc_hour
-from linkrank.streaming import link_state
-from linkrank.sources.sinks import write_table_once
+from linkrank.sources.sinks import is_committed, write_table_once
 from linkrank.sources.tables import LINK_CHANGES_SCHEMA
 
-# How far out of arrival order a redelivered copy may come and still be recognised.
-DEDUP_WINDOW = "48 hours"
-
 
 def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LINK_CHANGES_SCHEMA)
@@ -35,16 +28,11 @@ def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def stream_events(changes: DataFrame) -> DataFrame:
-    """Valid events, op normalised, one per change_id (within the de-duplication window)."""
-    return (
-        changes.where(
-            normalized_op().isin("add", "remove") & F.col("source").isNotNull() & F.col("target").isNotNull()
-        )
-        .withColumn("op", normalized_op())
-        .withWatermark("received_at", DEDUP_WINDOW)
-        .dropDuplicatesWithinWatermark(["change_id"])
-    )
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """Events that name both ends of a link, with op as ``add`` or ``remove``."""
+    return changes.where(
+        normalized_op().isin("add", "remove") & F.col("source").isNotNull() & F.col("target").isNotNull()
+    ).withColumn("op", normalized_op())
 
 
 def _write_batch(path: str):
@@ -68,10 +56,10 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Keep (hour, op, events) current; every batch writes the complete, small count table.
 
-    The aggregation has no watermark on change time, so an event arriving days
-    late still updates its own hour; its state is one row per (hour, op).
+    There is no watermark, so an event arriving days late still updates its own
+    hour.  The state holds one row per (hour, op) and the ids of counted events.
     """
-    counts = stream_events(changes).groupBy(utc_hour("changed_at").alias("hour"), "op").agg(
+    counts = valid_changes(changes).dropDuplicates(["change_id"]).groupBy(utc_hour("changed_at").alias("hour"), "op").agg(
         F.count(F.lit(1)).alias("events")
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_write_batch(output))
@@ -98,10 +86,7 @@ def start_closed_hourly_counts(
     are appended to a Parquet file sink, exactly once.
     """
     events = (
-        changes.where(
-            normalized_op().isin("add", "remove") & F.col("source").isNotNull() & F.col("target").isNotNull()
-        )
-        .withColumn("op", normalized_op())
+        valid_changes(changes)
         .withWatermark("changed_at", lateness)
         .dropDuplicatesWithinWatermark(["change_id"])
     )
@@ -111,83 +96,80 @@ def start_closed_hourly_counts(
     return _run(writer, checkpoint, available_now)
 
 
-# Latest-wins link state ------------------------------------------------------------
+# Link and in-degree tables, updated per batch ---------------------------------------
 
-def accepted_changes(changes: DataFrame) -> DataFrame:
-    """The events that become the latest for their link when they arrive, with the op they replace.
 
-    An older event arriving after a newer one for the same link is not accepted.
-    """
-    events = stream_events(changes).select(
-        "source", "target", "op", "change_id", F.unix_micros("changed_at").alias("changed_us")
-    )
-    return events.groupBy("source", "target").applyInPandasWithState(
-        link_state.latest_wins, link_state.ACCEPTED, link_state.STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def _committed_before(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """Folder of the last version of ``table`` that an earlier batch committed."""
+    for earlier in range(batch_id - 1, -1, -1):
+        if is_committed(spark, f"{table}/batch_id={earlier}"):
+            return f"{table}/batch_id={earlier}"
+    return None
+
 
+def merged_links(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The link table after ``changes``: source, target, base_copies, event, copies, previous_copies.
 
-def _copies(op: str, base: str):
-    return F.when(F.col(op) == "remove", F.lit(0)).when(
-        F.col(op) == "add", F.greatest(F.coalesce(F.col(base), F.lit(0)), F.lit(1))
+    ``event`` is the newest change of the link.  A removed link keeps its row
+    with 0 copies, so that an older addition cannot bring it back.
+    """
+    newest = F.struct("changed_at", "change_id", "op")
+    latest = valid_changes(changes).groupBy("source", "target").agg(F.max(newest).alias("new_event"))
+    event = F.greatest("event", "new_event")
+    base = F.coalesce("base_copies", F.lit(0))
+    copies = F.when(event.isNull(), base).when(event["op"] == "remove", 0).otherwise(F.greatest(base, F.lit(1)))
+    return links.join(latest, ["source", "target"], "full_outer").select(
+        "source",
+        "target",
+        base.cast("bigint").alias("base_copies"),
+        event.alias("event"),
+        copies.cast("bigint").alias("copies"),
+        F.coalesce("copies", F.lit(0)).cast("bigint").alias("previous_copies"),
     )
 
 
 def start_link_merge(
     changes: DataFrame, base_pairs: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert accepted changes into the link table; per batch, write each touched link's new copies.
+    """Keep the link table and the in-degree table current: each batch writes their next versions.
 
-    ``base_pairs`` is (source, target, copies) of the dump.  Only the base rows
-    of the links touched in the batch are read, through a broadcast of the
-    batch's (bounded) link keys.
+    ``base_pairs`` is (source, target, copies) of the dump, the state before the
+    first change.  Versions lie under ``output``/links and ``output``/in_degree.
+    A batch costs one merge of the whole link table, so it should hold as many
+    files as the wanted delay allows.
     """
+    links, degrees = f"{output.rstrip('/')}/links", f"{output.rstrip('/')}/in_degree"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        keys = batch.select("source", "target").distinct()
-        base = base_pairs.join(F.broadcast(keys), ["source", "target"], "left_semi")
-        rows = batch.join(base, ["source", "target"], "left").select(
-            "source",
-            "target",
-            _copies("op", "copies").cast("bigint").alias("copies"),
-            (F.coalesce(_copies("previous_op", "copies"), F.coalesce(F.col("copies"), F.lit(0))).cast("bigint"))
-            .alias("previous_copies"),
-            "changed_us",
-            "change_id",
-        )
-        write_table_once(rows, f"{output.rstrip('/')}/batch_id={batch_id}")
-        batch.unpersist()
-
-    writer = accepted_changes(changes).writeStream.outputMode("append").foreachBatch(upsert)
-    return _run(writer, checkpoint, available_now)
-
-
-def read_current_links(spark: SparkSession, base_pairs: DataFrame, output: str) -> DataFrame:
-    """(source, target, copies): the base links overlaid with the newest upsert per link."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy("source", "target").agg(
-        F.max(F.struct("changed_us", "change_id", "copies")).alias("u")
-    )
-    merged = base_pairs.join(latest, ["source", "target"], "full_outer").select(
-        "source", "target", F.coalesce(F.col("u.copies"), F.col("copies")).cast("bigint").alias("copies")
-    )
-    return merged.where(F.col("copies") > 0)
-
-
-def read_in_degree(spark: SparkSession, base_pairs: DataFrame, output: str) -> DataFrame:
-    """(page, in_degree): base in-degrees plus the per-batch copy deltas of the upserts.
-
-    Each accepted change moves its link from ``previous_copies`` to ``copies``,
-    so summing the deltas per target gives the current in-degree without
-    re-reading any base links.
-    """
-    base = base_pairs.select(F.col("target").alias("page"), F.col("copies").alias("delta"))
-    deltas = spark.read.parquet(output).select(
-        F.col("target").alias("page"), (F.col("copies") - F.col("previous_copies")).alias("delta")
-    )
-    return (
-        base.unionByName(deltas)
-        .groupBy("page")
-        .agg(F.sum("delta").cast("bigint").alias("in_degree"))
-        .where(F.col("in_degree") > 0)
-    )
+        spark = batch.sparkSession
+        before = _committed_before(spark, links, batch_id)
+        if before:
+            current = spark.read.parquet(before).drop("previous_copies")
+        else:
+            event = "struct<changed_at: timestamp, change_id: bigint, op: string>"
+            current = base_pairs.select(
+                "source", "target", F.col("copies").alias("base_copies"), F.lit(None).cast(event).alias("event"), "copies"
+            )
+        merged = spark.read.parquet(write_table_once(merged_links(current, batch), f"{links}/batch_id={batch_id}"))
+        before = _committed_before(spark, degrees, batch_id)
+        if before:
+            moved = merged.where("copies <> previous_copies")
+            counts = spark.read.parquet(before).unionByName(
+                moved.select(F.col("target").alias("page"), (F.col("copies") - F.col("previous_copies")).alias("in_degree"))
+            )
+        else:
+            counts = merged.select(F.col("target").alias("page"), F.col("copies").alias("in_degree"))
+        updated = counts.groupBy("page").agg(F.sum("in_degree").cast("bigint").alias("in_degree")).where("in_degree > 0")
+        write_table_once(updated, f"{degrees}/batch_id={batch_id}")
+
+    return _run(changes.writeStream.outputMode("append").foreachBatch(upsert), checkpoint, available_now)
+
+
+def read_current_links(spark: SparkSession, output: str) -> DataFrame:
+    """(source, target, copies) of every link present after the last batch."""
+    return read_latest_batch(spark, f"{output.rstrip('/')}/links").where("copies > 0").select("source", "target", "copies")
+
+
+def read_in_degree(spark: SparkSession, output: str) -> DataFrame:
+    """(page, in_degree) after the last batch, for pages with in-links."""
+    return read_latest_batch(spark, f"{output.rstrip('/')}/in_degree")

@@ -76,8 +76,8 @@ def test_write_once_skips_committed_table(spark, scratch_dir):
 
 
 def test_report_folder_and_lines(spark, scratch_dir):
-    at = dt.datetime(2024, 11, 14, 12, 45, 3)
-    assert report_folder_name(cluster_label("SQL", "single"), at) == "SQL_Singlenode_output_folder_20241114_124503"
+    at = dt.datetime(2001, 2, 3, 4, 5, 6)
+    assert report_folder_name(cluster_label("SQL", "single"), at) == "SQL_Singlenode_output_folder_20010203_040506"
     report = spark.createDataFrame([("line one\nline two\n",)], "value string")
     folder = write_report_text(report, scratch_dir, "SQL_Singlenode", at)
     files = [f for f in os.listdir(folder) if not f.startswith((".", "_"))]
