@@ -13,8 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import WORD_SPACE
-
 BUCKETS = 16_384
 #: Occurrences added to both counts of a bucket; rare n-grams stay near a ratio of 1.
 PRIOR_COUNT = 10
@@ -24,23 +22,36 @@ THRESHOLD = -0.08
 WINDOW = 5
 
 _SPACES = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 
 
-def _words(text: Column) -> Column:
-    """Hash of every word of a text."""
-    trimmed = F.btrim(text, F.lit(_SPACES))
-    words = F.when(F.coalesce(trimmed, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WORD_SPACE))
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _spaced(text: Column) -> Column:
+    """The text with every white-space character turned into a space; empty for null."""
+    spaced = F.coalesce(text, F.lit(""))
+    for character in _SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return spaced
 
 
-def _windows() -> Column:
-    """Hash of every window of ``words``."""
+def _words(spaced: Column) -> Column:
+    """Hash of every word; what lies between two neighbouring spaces is no word."""
+    return F.array_remove(F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+
 
-    def window(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, *(F.get(F.col("words"), i + k) for k in range(1, WINDOW)))
+def _pairs() -> Column:
+    """Hash of every word of ``words`` with the one after it; the last word's has none."""
+    return _zipped(F.col("words"), F.col("words"), 1)
 
-    return F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0)))
+
+def _zipped(hashes: Column, others: Column, ahead: int) -> Column:
+    """Each hash mixed with the one ``ahead`` places further on in ``others``."""
+    return F.zip_with(hashes, F.slice(others, ahead + 1, F.greatest(F.size(others), F.lit(1))), lambda x, y: F.xxhash64(x, y))
+
+
+def _windows() -> Column:
+    """Hash of every window of five words: two pairs and a word."""
+    fours = _zipped(F.col("pairs"), F.col("pairs"), 2)
+    return F.slice(_zipped(fours, F.col("words"), WINDOW - 1), 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0)))
 
 
 def _covered(windows: Column) -> Column:
@@ -64,7 +75,7 @@ def _covered(windows: Column) -> Column:
     )
 
 
-def text_faults(docs: DataFrame, keep_words: bool = False) -> DataFrame:
+def text_faults(docs: DataFrame, keep_hashes: bool = False) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to documents.
 
     Words are runs of anything but space and U+0009 to U+000D; a null text has
@@ -74,13 +85,14 @@ def text_faults(docs: DataFrame, keep_words: bool = False) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACES)) != "")
-    counted = docs.withColumn("words", _words(F.col("text"))).withColumn("windows", _windows()).withColumn("lines", lines)
+    hashed = docs.withColumn("spaced", _spaced(F.col("text"))).withColumn("words", _words(F.col("spaced"))).withColumn("pairs", _pairs())
+    counted = hashed.withColumn("windows", _windows()).withColumn("lines", lines)
     return counted.select(
         *docs.columns,
-        *["words"] * keep_words,
+        *["words", "pairs"] * keep_hashes,
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate(text, _SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.replace("spaced", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
         .otherwise(_covered(F.col("windows")))
@@ -89,14 +101,9 @@ def text_faults(docs: DataFrame, keep_words: bool = False) -> DataFrame:
     )
 
 
-def _bucket(word: Column, following: Column | None = None) -> Column:
-    """Bucket of a word, or of a word and the one after it, from their hashes."""
-    mixed = word if following is None else F.shiftrightunsigned(word, 17).bitwiseXOR(F.coalesce(following, F.lit(0)))
-    return mixed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-
-
-def _next_word(i: Column) -> Column:
-    return F.get(F.col("words"), i + 1)
+def _bucket(ngram: Column) -> Column:
+    """Bucket of a word or a pair of words, from its hash."""
+    return ngram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -109,11 +116,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     marked = docs.select("doc_id", "text").hint("merge").join(
         trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left"
     )
-    singles = F.transform("words", lambda w: _bucket(w))
-    pairs = F.transform("words", lambda w, i: _bucket(w, _next_word(i)))
     counts = (
-        marked.select("trusted", _words(F.col("text")).alias("words"))
-        .select("trusted", F.explode(F.concat(singles, pairs)).alias("bucket"))
+        marked.select("trusted", _words(_spaced(F.col("text"))).alias("words"))
+        .select("trusted", F.explode(F.concat("words", _pairs())).alias("ngram"))
+        .select("trusted", _bucket(F.col("ngram")).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
         .collect()
@@ -136,13 +142,16 @@ def judge_quality(docs: DataFrame, ratios: list[float], threshold: float = THRES
     The rest is kept from a mean log ratio of ``threshold``.
     """
     table = F.from_json(F.lit("[" + ",".join(f"{r:.6g}" for r in ratios) + "]"), "array<double>")
-    judged = text_faults(docs, keep_words=True)
-    ratios_found = F.transform("words", lambda w, i: F.get(table, _bucket(w)) + F.get(table, _bucket(w, _next_word(i))))
-    score = F.aggregate(ratios_found, F.lit(0.0), lambda s, r: s + r) / F.greatest(2 * F.size("words"), F.lit(1))
+    judged = text_faults(docs, keep_hashes=True)
+
+    def total(ngrams: str) -> Column:
+        return F.aggregate(ngrams, F.lit(0.0), lambda s, x: s + F.get(table, _bucket(x)))
+
+    score = (total("words") + total("pairs")) / F.greatest(2 * F.size("words"), F.lit(1))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
         judged.withColumn("score", score)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("words")
+        .drop("words", "pairs")
     )
