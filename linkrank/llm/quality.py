@@ -22,7 +22,7 @@ THRESHOLD = -0.08
 WINDOW = 5
 
 _SPACES = " \t\n\x0b\x0c\r"
-SYMBOL = "[#*$%&|<>]"
+_SYMBOL = "[#*$%&|<>]"
 
 
 def _spaced(text: Column) -> Column:
@@ -92,7 +92,7 @@ def text_faults(docs: DataFrame, keep_hashes: bool = False) -> DataFrame:
         *["words", "pairs"] * keep_hashes,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.replace("spaced", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
         .otherwise(_covered(F.col("windows")))
@@ -103,7 +103,7 @@ def text_faults(docs: DataFrame, keep_hashes: bool = False) -> DataFrame:
 
 def _bucket(ngram: Column) -> Column:
     """Bucket of a word or a pair of words, from its hash."""
-    return ngram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    return ngram.bitwiseAND(F.lit(BUCKETS - 1).cast("long"))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -145,7 +145,7 @@ def judge_quality(docs: DataFrame, ratios: list[float], threshold: float = THRES
     judged = text_faults(docs, keep_hashes=True)
 
     def total(ngrams: str) -> Column:
-        return F.aggregate(ngrams, F.lit(0.0), lambda s, x: s + F.get(table, _bucket(x)))
+        return F.aggregate(ngrams, F.lit(0.0), lambda s, x: s + table[_bucket(x)])
 
     score = (total("words") + total("pairs")) / F.greatest(2 * F.size("words"), F.lit(1))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
