@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.operators import audits
 from linkrank.operators import graph as g
 from linkrank.operators import ranking as r
 from linkrank.operators.links import link_edges, well_formed_links
@@ -15,7 +16,7 @@ from linkrank.operators.pagerank import pagerank as run_pagerank
 from linkrank.operators.pagerank import pagerank_to_tolerance, pagerank_trace, rank_inflow_by_source
 from linkrank.session import work_folder
 from linkrank.sources.sinks import write_table
-from linkrank.sources.tables import read_link_lines
+from linkrank.sources.tables import read_link_lines, read_table
 
 
 def dump_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +152,22 @@ def ranks_per_edition(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def top_ranked_pages_per_edition(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return r.top_pages_per_group(edition_ranks(spark, data_dir), "edition", k)
+
+
+# Audits -----------------------------------------------------------------------------
+
+
+def links_between_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of the dump and of the trial dumps that lead from one edition to another."""
+    lines = read_link_lines(spark, data_dir).select("line")
+    return audits.edition_cross_links(link_edges(lines.union(read_table(spark, data_dir, "trial_lines").select("line"))))
+
+
+def leaders_of_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category page, its members' ten-pass ranks and the member that leads."""
+    return audits.category_leaders(dump_edges(spark, data_dir), ten_pass_ranks(spark, data_dir))
+
+
+def gap_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every page's ten-pass rank is from its rank at convergence."""
+    return audits.rank_convergence_gap(dump_edges(spark, data_dir))
