@@ -25,6 +25,7 @@ Execution plan, chosen for large skewed graphs:
   each pass adds one linear step to the plan.  Passes are chained lazily and
   the state is checkpointed to the session's checkpoint folder every five
   passes, which cuts lineage, keeps plans small and survives executor loss.
+  With hot sources each pass reads the state twice, so it is checkpointed after every one.
 """
 
 from __future__ import annotations
@@ -111,12 +112,20 @@ class LinkGraph:
     names: DataFrame
     partitions: int
     held: list = field(default_factory=list)
+    passing: DataFrame | None = None
 
     def release(self) -> None:
+        self.pass_on(None)
         for df in self.held:
             df.unpersist()
         self.held.clear()
 
+    def pass_on(self, state: DataFrame | None) -> None:
+        """Hold the state of the newest chained pass and let go of the one before."""
+        if self.passing is not None:
+            self.passing.unpersist()
+        self.passing = state
+
 
 def fold_pairs(edges: DataFrame) -> DataFrame:
     """(source, target, copies): the edge bag folded into distinct pairs, cached.
@@ -329,6 +338,19 @@ def rank_pass(
     return joined.select(*cols)
 
 
+def chained_pass(graph: LinkGraph, state: DataFrame, damping: float, missing_inflow: float) -> DataFrame:
+    """A pass that others follow before its state is written.
+
+    With hot sources the next pass reads the state twice, so a chain of lazy
+    passes would double its plan at every step.  There the state is checkpointed.
+    """
+    state = rank_pass(graph, state, damping, missing_inflow)
+    if graph.hot_pairs is not None:
+        state = materialize_partitioned(state, "page", graph.partitions)
+        graph.pass_on(state)
+    return state
+
+
 def run_passes(
     graph: LinkGraph,
     iterations: int,
@@ -349,9 +371,12 @@ def run_passes(
     state = initial_ranks(graph)
     previous = None
     for k in range(1, iterations + 1):
-        state = rank_pass(graph, state, damping, missing_inflow)
         if k == iterations:
+            state = rank_pass(graph, state, damping, missing_inflow)
             break
+        state = chained_pass(graph, state, damping, missing_inflow)
+        if graph.hot_pairs is not None:
+            continue
         if k % max(checkpoint_interval, 1) == 0:
             state = materialize_partitioned(state, "page", graph.partitions)
         elif k % max(cache_interval, 1) == 0:
