@@ -7,18 +7,20 @@ band are candidates, and every link is confirmed on the full shingle sets.
 
 A band may hold any number of documents.  The first round compares all of them
 with the smallest id, later rounds compare each with a few neighbours outside
-its component, until a round finds no link.  The work is linear in the size of
-a band, and bands of up to ``NEIGHBOURS + 1`` documents are compared in full.
+its component, until a round finds no link.  No pair is compared twice.  The
+work is linear in the size of a band, and bands of up to ``NEIGHBOURS + 1``
+documents are compared in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
@@ -103,21 +105,35 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
-def _pairs(bands: DataFrame, turn: int) -> DataFrame:
-    """Candidate pairs between components, linear in the size of every band."""
+def _pairs(bands: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Candidate pairs between components, linear in the size of every band.
+
+    Sets whose sizes alone rule out a link are not paired.
+    """
+
+    def fits(size: Column, other: Column) -> Column:
+        return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+
     if turn == 0:
-        centre = bands.groupBy("band").agg(F.min("node").alias("a"))
-        found = bands.join(centre, "band").select("a", F.col("node").alias("b"))
-        return found.where("a <> b").distinct()
-    order = Window.partitionBy("band").orderBy(*(["n_shingles", "node"] if turn == 1 else [F.xxhash64("node", F.lit(turn))]))
+        centre = bands.groupBy("band").agg(F.min(F.struct("node", "n_shingles")).alias("centre"))
+        found = bands.join(centre, "band").where(fits(F.col("n_shingles"), F.col("centre.n_shingles")))
+        return found.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+    # Neighbours by size first, then in a new order each turn among sets of about one size.
+    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / min(percent, 99)) + turn % 2 / 2)
+    order = Window.partitionBy("band").orderBy(*(["n_shingles", "node"] if turn == 1 else [size_class, F.xxhash64("node", F.lit(turn))]))
     mixed = bands.join(
         bands.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band"),
         "band",
     )
-    near = [F.lag(F.struct("node", "component"), k).over(order) for k in range(1, NEIGHBOURS + 1)]
+    near = [F.lag(F.struct("node", "component", "n_shingles"), k).over(order) for k in range(1, NEIGHBOURS + 1)]
     return (
-        mixed.select("node", "component", F.array(*near).alias("near"))
-        .select("node", F.explode(F.filter("near", lambda x: x["component"] != F.col("component"))).alias("other"))
+        mixed.select("node", "component", "n_shingles", F.array(*near).alias("near"))
+        .select(
+            "node",
+            F.explode(
+                F.filter("near", lambda x: (x["component"] != F.col("component")) & fits(x["n_shingles"], F.col("n_shingles")))
+            ).alias("other"),
+        )
         .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
         .distinct()
     )
@@ -147,16 +163,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     links = usable.join(classes.drop("bands"), same_set).where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     links = stored(links, "equal-sets")
-    near = None
+    near = tried = None
     turn = 0
     labelled = bands.withColumn("component", F.col("node"))
     while True:
-        pairs = (
-            _pairs(labelled, turn)
-            .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs = _pairs(labelled, turn, percent)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+        tried = pairs if tried is None else tried.union(pairs)
+        texts = (
+            pairs.join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         )
-        found = stored(pairs.mapInPandas(_confirmed(shingle_words, percent), "a long, b long"), "near-links")
+        found = stored(texts.mapInPandas(_confirmed(shingle_words, percent), "a long, b long"), "near-links")
         if turn and found.isEmpty():
             break
         near = found if near is None else near.union(found)
