@@ -30,6 +30,10 @@ STOP_WORDS = frozenset(
 
 #: Elements whose content is never page text.
 SILENT = frozenset("script style noscript template svg math iframe object canvas audio video head title select textarea".split())
+#: Silent elements that hold plain characters, so only their end tag or the page's end closes them.
+PLAIN = frozenset("script style textarea title".split())
+#: Silent elements that a trailing slash closes.
+SELF_CLOSING = frozenset("svg math".split())
 #: Elements that hold boilerplate wherever they stand.
 BOILERPLATE = frozenset("nav footer aside form menu dialog button label input".split())
 #: Words in class, id or role values that mark boilerplate regions.
@@ -78,6 +82,29 @@ def _marks_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def _silent_end(page: str, tag: str, at: int, unended: set[str]) -> int:
+    """Where the page goes on after a silent element whose start tag ends at ``at``.
+
+    The end tag of ``head`` is optional: the body or the first block ends it.
+    Without an end tag, other elements than the plain ones end at once.
+    ``unended`` remembers tags without a further end tag, so no page is searched twice for one.
+    """
+    if tag == "head":
+        while found := _MARKUP.search(page, at):
+            name = (found[2] or "").lower()
+            if name == "head" and found[1]:
+                return found.end()
+            if name in BLOCK_TAGS:
+                return found.start()
+            at = _silent_end(page, name, found.end(), unended) if name in SILENT and not found[1] else found.end()
+        return at
+    end = None if tag in unended else re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+    if end:
+        return end.end()
+    unended.add(tag)
+    return len(page) if tag in PLAIN else at
+
+
 def page_blocks(page: str) -> list[_Block]:
     """Text blocks in page order, with the characters inside links and the region of each.
 
@@ -90,6 +117,7 @@ def page_blocks(page: str) -> list[_Block]:
     stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
     regions = 0
     at = 0
+    unended: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked
@@ -123,8 +151,8 @@ def page_blocks(page: str) -> list[_Block]:
             continue
         tag, closing = found[2].lower(), found[1]
         if not closing and tag in SILENT:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if not (tag in SELF_CLOSING and found[3].endswith("/")):
+                at = _silent_end(page, tag, at, unended)
             continue
         if tag == "br":
             pieces.append(" ")
