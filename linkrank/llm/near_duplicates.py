@@ -7,9 +7,10 @@ band are candidates, and every link is confirmed on the full shingle sets.
 
 A band may hold any number of documents.  The first round compares all of them
 with the smallest id, later rounds compare each with a few neighbours outside
-its component, until a round finds no link.  No pair is compared twice.  The
-work is linear in the size of a band, and bands of up to ``NEIGHBOURS + 1``
-documents are compared in full.
+its component, until a round finds no link.  This connects large groups at a
+cost linear in the size of a band.  The last round compares every pair of a band
+that is not connected yet and whose set sizes allow a link.  No pair is compared
+twice.
 """
 
 from __future__ import annotations
@@ -139,6 +140,25 @@ def _pairs(bands: DataFrame, turn: int, percent: int) -> DataFrame:
     )
 
 
+def _unconnected_pairs(bands: DataFrame, percent: int) -> DataFrame:
+    """Every candidate pair between components; one of the two is outside the band's largest component."""
+    main = (
+        bands.groupBy("band", "component")
+        .count()
+        .groupBy("band")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    others = bands.join(main, "band").where("component <> main").select("band", "node", "component", "n_shingles")
+    fits = f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
+    return (
+        others.alias("x")
+        .join(bands.alias("y"), F.expr(f"x.band = y.band and x.component <> y.component and {fits}"))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
@@ -164,10 +184,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = usable.join(classes.drop("bands"), same_set).where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     links = stored(links, "equal-sets")
     near = tried = None
-    turn = 0
+    turn, last = 0, False
     labelled = bands.withColumn("component", F.col("node"))
     while True:
-        pairs = _pairs(labelled, turn, percent)
+        pairs = _unconnected_pairs(labelled, percent) if last else _pairs(labelled, turn, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         tried = pairs if tried is None else tried.union(pairs)
         texts = (
@@ -175,9 +195,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         )
         found = stored(texts.mapInPandas(_confirmed(shingle_words, percent), "a long, b long"), "near-links")
-        if turn and found.isEmpty():
-            break
         near = found if near is None else near.union(found)
+        if last:
+            break
+        if turn and found.isEmpty():
+            last = True
+            continue
         components = connected_components(near)
         labelled = bands.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         turn += 1
