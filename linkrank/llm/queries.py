@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.html_text import extract_texts
 from linkrank.llm.line_runs import without_repeated_runs
+from linkrank.llm.middle_filling import fill_in_middle, restored_text
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.packing import pack_sequences, tokenized_pieces
@@ -89,3 +90,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_sharing_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share near-duplicate passages of 50 words or more, and where these lie."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def middle_filling_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle sample and of the text restored from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    restored = restored_text(F.col("sample"), F.col("form"))
+    return fill_in_middle(docs).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("sample").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
