@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.clustering import cluster_vectors, integer_vectors, per_cluster, with_inertia
 from linkrank.llm.html_text import extract_texts
 from linkrank.llm.line_runs import without_repeated_runs
 from linkrank.llm.middle_filling import fill_in_middle, restored_text
@@ -105,3 +107,13 @@ def middle_filling_samples(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("sample").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components after five rounds from 40 centroids, with inertia and centroid checksums."""
+    vectors = integer_vectors(read_table(spark, folder, "embeddings"), width=64)
+    assigned, centroids = cluster_vectors(vectors, width=64, clusters=40, rounds=5)
+    checksums = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    return with_inertia(assigned).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", per_cluster(F.col("cluster"), checksums or [""]).alias("centroid_sha256")
+    )
