@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.clustering import cluster_vectors, integer_vectors, per_cluster, with_inertia
+from linkrank.llm.embedding_duplicates import embedding_duplicates
 from linkrank.llm.html_text import extract_texts
 from linkrank.llm.line_runs import without_repeated_runs
 from linkrank.llm.middle_filling import fill_in_middle, restored_text
@@ -117,3 +118,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return with_inertia(assigned).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", per_cluster(F.col("cluster"), checksums or [""]).alias("centroid_sha256")
     )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors of one label whose cosine is 0.93 or more."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"), cosine=0.93)
