@@ -17,6 +17,7 @@ never meet.  The sample decides how much work is saved, not what is found.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,17 +75,34 @@ class CoverTree:
                 reach = 2.0 ** (np.ceil(np.log2(radius)) - 1)
                 nodes[done][2] = len(nodes)
                 while len(rest):
-                    near = distances(points[rest], points[rest[:1]])[:, 0] <= reach
-                    near[0] = True
-                    group = rest[near]
-                    order[at : at + len(group)] = group
-                    nodes.append([at, at + len(group), 0, 0, 0.0])
-                    at, rest = at + len(group), rest[~near]
+                    # Centres among the next few points: those that no centre before them covers.
+                    tile = points[rest] @ points[rest[:TILE]].T >= 1 - reach**2 / 2
+                    np.fill_diagonal(tile, True)
+                    centres = []
+                    for i in range(tile.shape[1]):
+                        if not tile[i, centres].any():
+                            centres.append(i)
+                    covered = tile[:, centres]
+                    nearest = np.where(covered.any(axis=1), covered.argmax(axis=1), len(centres))
+                    nearest[centres] = np.arange(len(centres))
+                    # Centres come before the other points, so that each leads its group.
+                    first = np.ones(len(rest), dtype=np.int8)
+                    first[centres] = 0
+                    rest = rest[np.lexsort((first, nearest))]
+                    for size in np.bincount(nearest, minlength=len(centres) + 1)[: len(centres)].tolist():
+                        nodes.append([at, at + size, 0, 0, 0.0])
+                        at += size
+                    taken = at - (end - len(rest))
+                    order[at - taken : at], rest = rest[:taken], rest[taken:]
                 nodes[done][3] = len(nodes)
             done += 1
         columns = list(zip(*nodes))
         return cls(order, *(np.array(c, dtype=np.int64) for c in columns[:4]), np.array(columns[4]))
 
+    def width(self, nodes: np.ndarray) -> np.ndarray:
+        """How many nodes take the place of each node when it is opened."""
+        return np.maximum(self.last[nodes] - self.child[nodes], 1)
+
     def opened(self, node: int) -> np.ndarray:
         """The children of a node, or the node itself where it has none."""
         return np.arange(self.child[node], self.last[node]) if self.last[node] else np.array([node])
@@ -106,65 +124,96 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def linked_points(
-    x: np.ndarray, y: np.ndarray, x_weight: np.ndarray, y_weight: np.ndarray, cosine: float, same: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weight that each point of ``x`` links with in ``y``, the reverse, and components over both.
+    x: np.ndarray, y: np.ndarray | None, x_weight: np.ndarray, y_weight: np.ndarray | None, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of the points that each point links with, and the components, over ``x`` and then ``y``.
 
-    Points are unit vectors.  With ``same``, ``x`` and ``y`` are one block, and
-    every point links with itself.  Components number the points of ``x``, then ``y``.
+    Points are unit vectors.  Links join a point of ``x`` with one of ``y``; without
+    ``y``, they join the points of ``x``, each of which links with itself as well.
     """
     limit = np.sqrt(max(2 - 2 * cosine, 0))
     a = CoverTree.over(x)
-    b = a if same else CoverTree.over(y)
-    x, y = x[a.order], y[b.order]
-    sums = [np.concatenate(([0], np.cumsum(w[t.order]))) for w, t in ((x_weight, a), (y_weight, b))]
-    # Changes at the ends of slices; running totals give the weight of every point.
-    steps = [np.zeros(len(x) + 1, dtype=np.int64), np.zeros(len(y) + 1, dtype=np.int64)]
-    shift = 0 if same else len(x)
-    root = np.arange(shift + len(y))
-
-    def count(u: np.ndarray, v: np.ndarray) -> None:
-        """All points below u[i] link with all points below v[i]."""
-        for step, own, sum_, other, s, t in ((steps[0], u, sums[1], v, a, b), (steps[1], v, sums[0], u, b, a)):
-            weight = sum_[t.end[other]] - sum_[t.start[other]]
-            np.add.at(step, s.start[own], weight)
-            np.subtract.at(step, s.end[own], weight)
-        for nodes, tree, base in ((np.unique(u), a, 0), (np.unique(v), b, shift)):
-            for node in nodes[tree.end[nodes] - tree.start[nodes] > 1]:
-                inside = np.arange(tree.start[node], tree.end[node]) + base
-                _join(root, inside[:1].repeat(len(inside)), inside)
-        _join(root, a.start[u], b.start[v] + shift)
-
-    open_pairs = [(0, 0)]
-    while open_pairs:
-        u, v = open_pairs.pop()
+    b = a if y is None else CoverTree.over(y)
+    shift = 0 if y is None else len(x)
+    order = a.order if y is None else np.concatenate((a.order, b.order + shift))
+    weight = (x_weight if y is None else np.concatenate((x_weight, y_weight)))[order]
+    before = np.concatenate(([0], np.cumsum(weight)))
+    x = x[a.order]
+    y = x if y is None else y[b.order]
+    # Changes at the ends of slices; their running total is the weight linked with a point.
+    steps = np.zeros(len(order) + 1, dtype=np.int64)
+    root = np.arange(len(order))
+
+    def count(start_u: np.ndarray, end_u: np.ndarray, start_v: np.ndarray, end_v: np.ndarray) -> None:
+        """All points of each slice u link with all points of slice v beside it."""
+        np.add.at(steps, start_u, before[end_v] - before[start_v])
+        np.subtract.at(steps, end_u, before[end_v] - before[start_v])
+        other = start_u != start_v
+        np.add.at(steps, start_v[other], (before[end_u] - before[start_u])[other])
+        np.subtract.at(steps, end_v[other], (before[end_u] - before[start_u])[other])
+        for start, end in ((start_u, end_u), (start_v, end_v)):
+            for first, last in set(zip(start[end - start > 1].tolist(), end[end - start > 1].tolist())):
+                _join(root, np.full(last - first, first), np.arange(first, last))
+        _join(root, start_u, start_v)
+
+    def judge(i: np.ndarray, j: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Count the pairs of nodes whose points all link; returns those still to be opened."""
+        apart, cover = np.sqrt(np.maximum(2 - 2 * cosines, 0)), a.radius[i] + b.radius[j]
+        single = (a.end[i] - a.start[i] == 1) & (b.end[j] - b.start[j] == 1)
+        whole = np.where(single, cosines >= cosine, apart + cover <= limit - MARGIN)
+        count(a.start[i[whole]], a.end[i[whole]], b.start[j[whole]] + shift, b.end[j[whole]] + shift)
+        between = ~single & ~whole & (apart - cover <= limit + MARGIN)
+        return np.column_stack((i[between], j[between]))
+
+    def opened_wide(u: int, v: int) -> Iterator[np.ndarray]:
+        """Matrix products over the children of two nodes."""
         left, right = a.opened(u), b.opened(v)
-        if a.last[u] == 0 and b.last[v] == 0:
-            # Nothing left to open: single points, or points closer than the margin.
-            i, j = np.nonzero(x[a.start[u] : a.end[u]] @ y[b.start[v] : b.end[v]].T >= cosine)
-            np.add.at(steps[0], a.start[u] + i, y_weight[b.order[b.start[v] + j]])
-            np.subtract.at(steps[0], a.start[u] + i + 1, y_weight[b.order[b.start[v] + j]])
-            np.add.at(steps[1], b.start[v] + j, x_weight[a.order[a.start[u] + i]])
-            np.subtract.at(steps[1], b.start[v] + j + 1, x_weight[a.order[a.start[u] + i]])
-            _join(root, a.start[u] + i, b.start[v] + j + shift)
-            continue
         for tile in range(0, len(left), TILE):
             rows = left[tile : tile + TILE]
-            apart = distances(x[a.start[rows]], y[b.start[right]])
-            cover = a.radius[rows][:, None] + b.radius[right]
-            whole = apart + cover <= limit - MARGIN
-            i, j = np.nonzero(whole)
-            count(rows[i], right[j])
-            i, j = np.nonzero((apart - cover <= limit + MARGIN) & ~whole)
-            open_pairs.extend(zip(rows[i].tolist(), right[j].tolist()))
-    links = [np.empty(len(t.order), dtype=np.int64) for t in (a, b)]
-    for out, step, tree in zip(links, steps, (a, b)):
-        out[tree.order] = np.cumsum(step[:-1])
-    # Components in the order of the input.
-    places = a.order if same else np.concatenate((a.order, b.order + shift))
-    component = np.empty(len(root), dtype=np.int64)
-    component[places] = places[root]
-    return links[0], links[1], component
+            columns = right[tile:] if shift == 0 and u == v else right
+            near = x[a.start[rows]] @ y[b.start[columns]].T
+            reach = np.minimum(limit + MARGIN + a.radius[rows] + b.radius[columns].max(), 2)
+            i, j = np.nonzero(near >= 1 - reach[:, None] ** 2 / 2)
+            if columns is not right:
+                # Children of one node are met once.
+                i, j = i[i <= j], j[i <= j]
+            yield judge(rows[i], columns[j], near[i, j])
+
+    def opened_narrow(pairs: np.ndarray) -> np.ndarray:
+        """The children of many pairs of nodes at once."""
+        (u, v), (m, n) = pairs.T, (a.width(pairs[:, 0]), b.width(pairs[:, 1]))
+        pair = np.repeat(np.arange(len(pairs)), m * n)
+        at = np.arange(len(pair)) - np.repeat(np.cumsum(m * n) - m * n, m * n)
+        i = np.where(a.last[u] > 0, a.child[u], u)[pair] + at // n[pair]
+        j = np.where(b.last[v] > 0, b.child[v], v)[pair] + at % n[pair]
+        if shift == 0:
+            once = (u != v)[pair] | (i <= j)
+            i, j = i[once], j[once]
+        return judge(i, j, np.einsum("ij,ij->i", x[a.start[i]], y[b.start[j]]))
+
+    waiting = [np.zeros((1, 2), dtype=np.int64)]
+    while waiting:
+        pairs = waiting.pop()
+        closed = (a.last[pairs[:, 0]] == 0) & (b.last[pairs[:, 1]] == 0)
+        for u, v in pairs[closed].tolist():
+            # Points closer than the margin: compared one by one.
+            i, j = np.nonzero(x[a.start[u] : a.end[u]] @ y[b.start[v] : b.end[v]].T >= cosine)
+            i, j = i + a.start[u], j + b.start[v] + shift
+            if shift == 0 and u == v:
+                i, j = i[i <= j], j[i <= j]
+            count(i, i + 1, j, j + 1)
+        pairs = pairs[~closed]
+        wide = a.width(pairs[:, 0]) * b.width(pairs[:, 1]) > TILE
+        for u, v in pairs[wide].tolist():
+            waiting.extend(p for p in opened_wide(u, v) if len(p))
+        narrow = pairs[~wide]
+        for start in range(0, len(narrow), TILE // 8):
+            found = opened_narrow(narrow[start : start + TILE // 8])
+            if len(found):
+                waiting.append(found)
+    links, component = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=np.int64)
+    links[order], component[order] = np.cumsum(steps[:-1]), order[root]
+    return links, component
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -178,12 +227,13 @@ def _compare(cosine: float):
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
         low, high = pair["low"].iat[0], pair["high"].iat[0]
         sides = [pair[pair["block"] == block] for block in dict.fromkeys((low, high))]
-        points, weights = [_unit(s["vector"]) if len(s) else None for s in sides], [s["copies"].to_numpy() for s in sides]
-        if any(p is None for p in points):
+        if any(side.empty for side in sides):
             return pd.DataFrame({"node": [], "links": [], "peer": []}, dtype="int64")
-        there, back, component = linked_points(points[0], points[-1], weights[0], weights[-1], cosine, same=low == high)
-        nodes = pd.concat([s["node"] for s in sides]).to_numpy()
-        links = there if low == high else np.concatenate((there, back))
+        points, weights = [_unit(side["vector"]) for side in sides], [side["copies"].to_numpy() for side in sides]
+        if low == high:
+            points, weights = [*points, None], [*weights, None]
+        links, component = linked_points(*points, *weights, cosine)
+        nodes = pd.concat([side["node"] for side in sides]).to_numpy()
         found = pd.DataFrame({"node": nodes, "links": links, "peer": nodes[component]})
         return found[found["links"] > 0]
 

@@ -89,11 +89,13 @@ def test_walk_of_two_trees(cosine):
     x, y = unit(clustered(4, 300)), unit(clustered(4, 200))
     weights = np.arange(1, 301), np.arange(5, 205)
     linked = x @ y.T >= cosine
-    there, back, component = linked_points(x, y, *weights, cosine, same=False)
-    assert (there == linked @ weights[1]).all() and (back == weights[0] @ linked).all()
+    links, component = linked_points(x, y, *weights, cosine)
+    assert (links == np.concatenate((linked @ weights[1], weights[0] @ linked))).all()
     for i, j in zip(*np.nonzero(linked)):
         assert component[i] == component[300 + j]
     assert max(Counter(component).values()) > 1
+    links, component = linked_points(x, None, weights[0], None, cosine)
+    assert (links == (x @ x.T >= cosine) @ weights[0]).all()
 
 
 def test_repeated_rows_nulls_and_empty_tables(spark):
