@@ -13,7 +13,7 @@ All are narrow transformations: no shuffle, one pass over the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.lines import edition_of, field, fields, is_well_formed, strip_ends
@@ -42,13 +42,15 @@ def well_formed_links(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def link_ends(line_col: str = "line") -> list[Column]:
+    """``source`` and ``target`` of a well-formed statement, without brackets."""
+    parts = fields(F.col(line_col))
+    return [strip_ends(field(parts, 1)).alias("source"), strip_ends(field(parts, 3)).alias("target")]
+
+
 def link_edges(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The bag of (source, target) edges of the well-formed statements."""
-    parts = fields(F.col(line_col))
-    return lines.where(is_well_formed(line_col)).select(
-        strip_ends(field(parts, 1)).alias("source"),
-        strip_ends(field(parts, 3)).alias("target"),
-    )
+    return lines.where(is_well_formed(line_col)).select(*link_ends(line_col))
 
 
 def parse_triples(lines: DataFrame, line_col: str = "line") -> DataFrame:

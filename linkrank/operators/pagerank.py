@@ -145,7 +145,9 @@ def fold_pairs(edges: DataFrame) -> DataFrame:
 
 
 def page_dictionary(pairs: DataFrame) -> DataFrame:
-    """(name, out_degree, page): every page with its out-degree and a dense 64-bit id.
+    """(name, out_degree, pairs_out, pairs_in, page): every page with its degrees and a dense 64-bit id.
+
+    ``pairs_out`` and ``pairs_in`` count the rows of ``pairs`` that the page ends.
 
     Ids from monotonically_increasing_id depend on how rows are laid out, so
     the dictionary is checkpointed at once: no recomputation can renumber it.
@@ -153,14 +155,18 @@ def page_dictionary(pairs: DataFrame) -> DataFrame:
     ends = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col("source").alias("name"), F.col("copies").alias("o")),
-                F.struct(F.col("target").alias("name"), F.lit(0).cast("bigint").alias("o")),
+                F.struct(F.col("source").alias("name"), F.col("copies").alias("o"), F.lit(1).alias("out")),
+                F.struct(F.col("target").alias("name"), F.lit(0).cast("bigint").alias("o"), F.lit(0).alias("out")),
             )
         ).alias("e")
-    ).select("e.name", "e.o")
+    ).select("e.name", "e.o", "e.out")
     return materialize(
         ends.groupBy("name")
-        .agg(F.sum("o").cast("bigint").alias("out_degree"))
+        .agg(
+            F.sum("o").cast("bigint").alias("out_degree"),
+            F.sum("out").alias("pairs_out"),
+            F.sum(1 - F.col("out")).alias("pairs_in"),
+        )
         .withColumn("page", F.monotonically_increasing_id())
     )
 
@@ -181,8 +187,9 @@ def prepare_graph(
     folded = fold_pairs(edges)
     if dictionary is None:
         dictionary = page_dictionary(folded)
-    encoded = encode_pairs(folded, dictionary, n)
-    graph = layout_graph(encoded, dictionary.select("page", "out_degree"), dictionary.select("page", "name"), n)
+    hot = hot_ends(dictionary, n) if "pairs_out" in dictionary.columns else None
+    encoded = encode_pairs(folded, dictionary, n, hot)
+    graph = layout_graph(encoded, dictionary.select("page", "out_degree"), dictionary.select("page", "name"), n, hot)
     folded.unpersist()
     return graph
 
@@ -200,6 +207,25 @@ def hot_keys(df: DataFrame, key: str, partitions: int, total: int | None = None)
     return None if hot.isEmpty() else hot
 
 
+@dataclass
+class HotPages:
+    """(name, page) of the pages that end more than one partition's fair share of pairs, by end; None if there are none."""
+
+    sources: DataFrame | None
+    targets: DataFrame | None
+
+
+def hot_ends(dictionary: DataFrame, partitions: int) -> HotPages:
+    """The hot pages of the pairs that ``dictionary`` was made from, read from its counts."""
+    totals = dictionary.agg(F.sum("pairs_out"), F.max("pairs_out"), F.max("pairs_in")).first()
+    fair = max((totals[0] or 0) // max(partitions, 1), 1)
+    sources, targets = (
+        materialize(dictionary.where(F.col(end) > fair).select("name", "page")) if (most or 0) > fair else None
+        for end, most in zip(("pairs_out", "pairs_in"), totals[1:])
+    )
+    return HotPages(sources, targets)
+
+
 def split_lookup(df: DataFrame, key: str, lookup: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Inner-join ``lookup`` (one row per ``key``) onto ``df``; ``hot`` keys take a broadcast.
 
@@ -213,24 +239,32 @@ def split_lookup(df: DataFrame, key: str, lookup: DataFrame, hot: DataFrame | No
     return df.join(few, key, "left_anti").join(lookup, key).unionByName(spread)
 
 
-def encode_pairs(pairs: DataFrame, dictionary: DataFrame, partitions: int | None = None) -> DataFrame:
+def encode_pairs(
+    pairs: DataFrame, dictionary: DataFrame, partitions: int | None = None, hot: HotPages | None = None
+) -> DataFrame:
     """(source, target, ...) with pages replaced by their ids from ``dictionary`` (name, page).
 
-    ``pairs`` should be cached or checkpointed: it is read to find hot pages
-    (a hub target, a source with a huge fan-out), which then meet their ids
-    through a bounded broadcast.
+    Hot pages (a hub target, a source with a huge fan-out) meet their ids
+    through a bounded broadcast.  Where ``hot`` is not given, ``pairs`` is read
+    to find them and should be cached or checkpointed.
     """
-    n = partitions or shuffle_partitions(pairs.sparkSession)
-    total = pairs.count()
     src = dictionary.select(F.col("name").alias("source"), F.col("page").alias("src"))
     dst = dictionary.select(F.col("name").alias("target"), F.col("page").alias("dst"))
     rest = [c for c in pairs.columns if c not in ("source", "target")]
-    with_source = split_lookup(pairs, "source", src, hot_keys(pairs, "source", n, total))
-    with_both = split_lookup(with_source, "target", dst, hot_keys(pairs, "target", n, total))
+    if hot is not None:
+        hot_sources, hot_targets = (
+            few and few.select(F.col("name").alias(end)) for end, few in (("source", hot.sources), ("target", hot.targets))
+        )
+    else:
+        n, total = partitions or shuffle_partitions(pairs.sparkSession), pairs.count()
+        hot_sources, hot_targets = hot_keys(pairs, "source", n, total), hot_keys(pairs, "target", n, total)
+    with_both = split_lookup(split_lookup(pairs, "source", src, hot_sources), "target", dst, hot_targets)
     return with_both.select(F.col("src").alias("source"), F.col("dst").alias("target"), *rest)
 
 
-def layout_graph(encoded: DataFrame, pages: DataFrame, names: DataFrame, partitions: int | None = None) -> LinkGraph:
+def layout_graph(
+    encoded: DataFrame, pages: DataFrame, names: DataFrame, partitions: int | None = None, ends: HotPages | None = None
+) -> LinkGraph:
     """Lay out id-encoded pairs (source, target, copies) and pages (page, out_degree) for the passes.
 
     Hot sources are found first, so that only the links of the others are ever
@@ -238,7 +272,10 @@ def layout_graph(encoded: DataFrame, pages: DataFrame, names: DataFrame, partiti
     """
     n = partitions or shuffle_partitions(encoded.sparkSession)
     encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    hot = hot_keys(encoded, "source", n)
+    if ends is None:
+        hot = hot_keys(encoded, "source", n)
+    else:
+        hot = ends.sources and ends.sources.select(F.col("page").alias("source"))
     # Filled now: a cache whose plan has not run yet does not report its
     # partitioning, and every pass would re-shuffle the state.  Names are
     # needed once, to decode results, so they are not held in memory.
