@@ -30,7 +30,7 @@ from linkrank.session import shuffle_partitions
 
 BANDS, BAND_ROWS = 20, 6
 #: Counters that estimate how many documents hold a shingle.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 #: Shingles hashed at a time; bounds memory for very long texts.
 BLOCK = 32_768
 
@@ -180,8 +180,8 @@ def _remaining_pairs(bands: DataFrame, members: DataFrame, texts: DataFrame, siz
     nodes = bands.join(open_bands.select("band"), "band").select(F.col("node").alias("doc_id")).distinct()
     texts = stored(texts.join(nodes, "doc_id"), "unconnected-texts")
     counts = np.zeros(SLOTS, dtype=np.int64)
-    found = texts.mapInPandas(_shingle_counts(size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["slot"]] = found["n"]
+    found = texts.mapInPandas(_shingle_counts(size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     rare = texts.mapInPandas(_rarest(size, percent, counts), "node long, n_shingles long, shingle long, place long")
     shared = F.col("shingle")
     rare = stored(rare.join(members, "node"), "rarest-shingles")
