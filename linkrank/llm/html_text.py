@@ -45,6 +45,8 @@ BOILERPLATE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+#: First parts of class names that tell what a region has or lacks, such as ``no-sidebar``.
+QUALIFIERS = frozenset("has hide is no with without".split())
 BLOCK_TAGS = frozenset(
     """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -56,11 +58,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that an opening block element closes when their own end tag is missing.
 CLOSED_BY_BLOCK = frozenset("p".split())
 
-MAX_LINK_DENSITY = 0.33
+#: Share of a block's characters in links above which it is boilerplate, outside and inside an article.
+MAX_LINK_DENSITY, MAX_ARTICLE_LINK_DENSITY = 0.33, 0.9
 MIN_LENGTH = 70
 MIN_STOP_WORD_DENSITY = 0.2
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -79,7 +82,8 @@ def _marks_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
     names = " ".join(m[1] for m in _NAMES.finditer(attributes)).lower()
-    return not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    parts = [re.split(r"[^a-z]+", name) for name in names.replace('"', " ").replace("'", " ").split()]
+    return any(not BOILERPLATE_WORDS.isdisjoint(name) for name in parts if name[0] not in QUALIFIERS)
 
 
 def _silent_end(page: str, tag: str, at: int, unended: set[str]) -> int:
@@ -167,6 +171,8 @@ def page_blocks(page: str) -> list[_Block]:
                     close(name)
             _, boilerplate, region, link = stack[-1]
             if tag in ("article", "main"):
+                # The page's first article counts even where a region around it has the name of boilerplate.
+                boilerplate = boilerplate and regions > 0
                 regions += 1
                 region = regions
             stack.append(
@@ -178,7 +184,7 @@ def page_blocks(page: str) -> list[_Block]:
 
 def _first_pass(block: _Block) -> bool | None:
     """True for text, False for boilerplate, None if undecided."""
-    if block.boilerplate or block.linked > MAX_LINK_DENSITY * len(block.text):
+    if block.boilerplate or block.linked > (MAX_ARTICLE_LINK_DENSITY if block.region else MAX_LINK_DENSITY) * len(block.text):
         return False
     words = _WORDS.findall(block.text.lower())
     stop_words = sum(word in STOP_WORDS for word in words)

@@ -67,7 +67,8 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
-        if stem and stem[-1].isalnum():
+        # A letter may become two characters in lower case, of which the second joins the punctuation.
+        if stem and stem[-1].lower().isalnum():
             ids = self._stem_ids(stem.lower() if stem.isascii() else stem)
             if len(stem) < len(word):
                 ids += self[word[len(stem) :]]
