@@ -20,21 +20,27 @@ from linkrank.llm.tables import read_table, stored
 from linkrank.llm.toxicity import score_toxicity, train_toxicity
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole row, so that no column can clash with those a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = train_toxicity(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return score_toxicity(_packed(docs), model).where("predicted = 0").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of line runs; those that were nothing else go."""
-    shorter = without_repeated_runs(docs)
-    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     changed = F.col("removed_lines") > 0
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
     return (
-        shorter.where(~changed | (word_count(F.col("text")) > 0))
-        .withColumns({name: F.when(changed, value).otherwise(F.col(name)) for name, value in length.items()})
-        .select(*docs.columns)
+        without_repeated_runs(_packed(docs))
+        .where(~changed | (word_count(F.col("text")) > 0))
+        .select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
     )
 
 
@@ -52,12 +58,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         .groupBy(F.col("doc_id").alias("mixed_id"), "key")
         .agg(F.max("copies").alias("copies"))
     )
-    same = docs["doc_id"].eqNullSafe(copies["mixed_id"]) & (F.xxhash64(docs["text"]) == copies["key"])
-    return (
-        docs.join(copies, same)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    rows = _packed(docs)
+    same = rows["doc_id"].eqNullSafe(copies["mixed_id"]) & (F.xxhash64(rows["text"]) == copies["key"])
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
