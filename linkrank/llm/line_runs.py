@@ -102,10 +102,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "named-runs",
     )
     place = F.struct(*_DOC, "pos")
+    # Equal lines in a row make runs that overlap their own first copy; these are not copies of it.
+    overlapping = (F.struct(*_DOC) == F.struct("first.doc_id", "first.key")) & (F.col("pos") < F.col("first.pos") + F.col("lines"))
     first = named.groupBy("lines", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     return (
         named.join(first, ["lines", "head", "tail"])
-        .where(place > F.col("first"))
+        .where((place > F.col("first")) & ~overlapping)
         .select(*_DOC, F.explode(F.sequence("pos", F.col("pos") + F.col("lines") - 1)).alias("line"))
         .groupBy(*_DOC)
         .agg(F.collect_set("line").alias("removed"))
@@ -116,7 +118,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """Documents less the lines of later copies, with ``removed_lines``, their number.
 
     Of equal runs of lines with ``min_words`` words or more in all, the first
-    stays, by doc_id and place; copies inside one document count too.  Lines
+    stays, by doc_id and place; copies inside one document count too, unless they
+    overlap the first.  Lines
     without words neither break a run nor go.  Null texts stay null.  Rows equal
     in id and text count as one document, so neither loses lines to the other.
     All columns are kept.

@@ -5,8 +5,10 @@ of its documents should take, a whole part and a fraction.  Fractions are
 rounded by the pivotal method: two documents meet, and expected words move from
 one to the other until one of them is settled at no or one more copy.  The sum
 of words stays what it was.  Documents meet in small groups, longest first, and
-the one that is left unsettled, a short one, goes on to the next level of a
-reduction tree with a fixed fan-in.
+the one that is left unsettled goes on to the next level of a reduction tree
+with a fixed fan-in.  The last one of a source is settled by lot.  It may be long,
+so the words that this puts the source off its target are passed on to shorter
+documents.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from linkrank.llm.tables import WORD_SPACE, stored
 
 GROUP_ROWS = 64
+#: Parts of a source that are settled anew as a whole to make up for a long document.
+PARTS = 4096
 
 #: Two documents meet. ``mass`` is the expected number of extra words of each,
 #: ``gain`` what the open one could take from the other and ``loss`` what it could give.
@@ -86,6 +90,34 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     return sources.withColumn("target", F.least(F.col("weight") * F.lit(unit), cap).cast("double"))
 
 
+def _on_target(mixed: DataFrame) -> DataFrame:
+    """``mixed`` after short documents have made up for what each source is off its target.
+
+    Documents of at most a sixteenth of the gap take one copy more, or give up
+    their extra one, part by part in hash order while the gap lasts.
+    """
+    gaps = mixed.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+    part = F.pmod(F.xxhash64("doc_id", "key", F.lit("part")), F.lit(PARTS)).alias("part")
+    mixed = mixed.select("*", part)
+    movable = (F.col("size") * 16 <= F.abs("gap")) & (F.col("extra") == F.when(F.col("gap") > 0, 0).otherwise(1))
+    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
+    moved = (
+        mixed.groupBy("source", "part", "extra", "size")
+        .agg(F.sum("size").alias("words"))
+        .join(gaps.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .where(movable)
+        .groupBy("source", "part", "gap")
+        .agg(F.sum("words").alias("words"))
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") <= F.abs("gap"))
+        .select(F.col("source").alias("of"), F.col("part").alias("of_part"), "gap")
+    )
+    change = F.when(movable, F.signum("gap").cast("int")).otherwise(0)
+    return mixed.join(moved, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")), "left").withColumn(
+        "copies", F.col("copies") + F.coalesce(change, F.lit(0))
+    )
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
     """Copies every document takes in the mix: doc_id, key, size, source_size, target, copies.
 
@@ -136,11 +168,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     same = (
         placed["doc_id"].eqNullSafe(extra["doc_id"]) & (placed["key"] == extra["key"]) & placed["source"].eqNullSafe(extra["source"])
     )
-    return placed.join(extra, same, "left").select(
-        placed["doc_id"],
-        placed["key"],
-        "size",
-        "source_size",
-        "target",
-        F.when(F.col("size") > 0, whole + F.coalesce("extra", F.lit(0))).otherwise(0).cast("int").alias("copies"),
+    copies = F.when(F.col("size") > 0, whole + F.coalesce("extra", F.lit(0))).otherwise(0).cast("int")
+    mixed = placed.join(extra, same, "left").select(
+        placed["doc_id"], placed["key"], placed["source"], "size", "source_size", "target", "extra", copies.alias("copies")
     )
+    return _on_target(stored(mixed, "mixed")).select("doc_id", "key", "size", "source_size", "target", "copies")
