@@ -12,12 +12,14 @@ replayed after a restart is neither lost nor doubled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.operators.changes import normalized_op, utc_hour
-from linkrank.sources.sinks import is_committed, write_table_once
+from linkrank.operators.changes import apply_link_changes, normalized_op, utc_hour
+from linkrank.session import shuffle_partitions
+from linkrank.sources.sinks import write_table_once
 from linkrank.sources.tables import LINK_CHANGES_SCHEMA
 
 
@@ -98,78 +100,108 @@ def start_closed_hourly_counts(
 
 # Link and in-degree tables, updated per batch ---------------------------------------
 
+_EVENT = "struct<changed_at: timestamp, change_id: bigint, op: string>"
+_LINK_VERSION = f"source string, target string, base_copies bigint, event {_EVENT}, moved bigint"
+_DEGREE_VERSION = "page string, in_degree bigint"
 
-def _committed_before(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    """Folder of the last version of ``table`` that an earlier batch committed."""
-    for earlier in range(batch_id - 1, -1, -1):
-        if is_committed(spark, f"{table}/batch_id={earlier}"):
-            return f"{table}/batch_id={earlier}"
-    return None
 
+def _versions(batch_id: int) -> list[int]:
+    """The versions that together hold all batches up to ``batch_id``, newest first.
 
-def merged_links(links: DataFrame, changes: DataFrame) -> DataFrame:
-    """The link table after ``changes``: source, target, base_copies, event, copies, previous_copies.
-
-    ``event`` is the newest change of the link.  A removed link keeps its row
-    with 0 copies, so that an older addition cannot bring it back.
+    Version v holds the batches from v & (v + 1) to v, so a reader needs no more
+    versions than ``batch_id`` has binary digits, and every batch is written
+    again no more often than that.
     """
-    newest = F.struct("changed_at", "change_id", "op")
-    latest = valid_changes(changes).groupBy("source", "target").agg(F.max(newest).alias("new_event"))
-    event = F.greatest("event", "new_event")
-    base = F.coalesce("base_copies", F.lit(0))
-    copies = F.when(event.isNull(), base).when(event["op"] == "remove", 0).otherwise(F.greatest(base, F.lit(1)))
-    return links.join(latest, ["source", "target"], "full_outer").select(
-        "source",
-        "target",
-        base.cast("bigint").alias("base_copies"),
-        event.alias("event"),
-        copies.cast("bigint").alias("copies"),
-        F.coalesce("copies", F.lit(0)).cast("bigint").alias("previous_copies"),
-    )
+    found = []
+    while batch_id >= 0:
+        found.append(batch_id)
+        batch_id = (batch_id & (batch_id + 1)) - 1
+    return found
+
+
+def _read_versions(spark: SparkSession, table: str, schema: str, versions: list[int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table}/batch_id={v}" for v in versions))
+
+
+def _latest_versions(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all versions that hold the batches committed so far."""
+    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    return _read_versions(spark, table, schema, _versions(-1 if last is None else last))
+
+
+def _copies(event: str):
+    """Copies of a link after its newest event, none if there was no event."""
+    base = F.col("base_copies")
+    return F.when(F.col(event).isNull(), base).when(F.col(event)["op"] == "remove", 0).otherwise(F.greatest(base, F.lit(1)))
 
 
 def start_link_merge(
     changes: DataFrame, base_pairs: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the link table and the in-degree table current: each batch writes their next versions.
+    """Keep the link table and the in-degree table current with every batch of ``changes``.
 
     ``base_pairs`` is (source, target, copies) of the dump, the state before the
-    first change.  Versions lie under ``output``/links and ``output``/in_degree.
-    A batch costs one merge of the whole link table, so it should hold as many
-    files as the wanted delay allows.
+    first change.  It is written once; a batch adds only the links and degrees
+    that it changes, merged with those of some batches before it.  The dump's
+    links are laid out by link when the stream starts, so a batch looks up its
+    own without moving the others.
     """
-    links, degrees = f"{output.rstrip('/')}/links", f"{output.rstrip('/')}/in_degree"
+    output = output.rstrip("/")
+    links, degrees = f"{output}/links", f"{output}/in_degree"
+    write_table_once(base_pairs.select("source", "target", F.col("copies").cast("bigint").alias("copies")), f"{output}/base_links")
+    base = changes.sparkSession.read.parquet(f"{output}/base_links")
+    entering = base.groupBy(F.col("target").alias("page")).agg(F.sum("copies").alias("in_degree"))
+    write_table_once(entering, f"{output}/base_in_degree")
+    base = base.withColumnRenamed("copies", "base_copies").repartition(shuffle_partitions(base.sparkSession), "source", "target")
+    base = base.sortWithinPartitions("source", "target").persist(StorageLevel.MEMORY_AND_DISK)
+    base.count()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _committed_before(spark, links, batch_id)
-        if before:
-            current = spark.read.parquet(before).drop("previous_copies")
-        else:
-            event = "struct<changed_at: timestamp, change_id: bigint, op: string>"
-            current = base_pairs.select(
-                "source", "target", F.col("copies").alias("base_copies"), F.lit(None).cast(event).alias("event"), "copies"
-            )
-        merged = spark.read.parquet(write_table_once(merged_links(current, batch), f"{links}/batch_id={batch_id}"))
-        before = _committed_before(spark, degrees, batch_id)
-        if before:
-            moved = merged.where("copies <> previous_copies")
-            counts = spark.read.parquet(before).unionByName(
-                moved.select(F.col("target").alias("page"), (F.col("copies") - F.col("previous_copies")).alias("in_degree"))
+        newest = F.struct("changed_at", "change_id", "op").cast(_EVENT)
+        events = valid_changes(batch).groupBy("source", "target").agg(F.max(newest).alias("event"))
+        touched = events.hint("merge").join(base, ["source", "target"], "left").select(
+            "source", "target", F.coalesce("base_copies", F.lit(0)).alias("base_copies"), "event"
+        )
+        merged_from = batch_id & (batch_id + 1)
+        earlier = _versions(batch_id - 1)
+        rows = touched.withColumn("new", F.lit(True)).withColumn("held", F.lit(True))
+        for held in (True, False):
+            known = _read_versions(spark, links, _LINK_VERSION, [v for v in earlier if (v >= merged_from) == held])
+            rows = rows.union(known.drop("moved").withColumn("new", F.lit(False)).withColumn("held", F.lit(held)))
+        merged = (
+            rows.groupBy("source", "target")
+            .agg(
+                F.max("base_copies").alias("base_copies"),
+                F.max("event").alias("event"),
+                F.max(F.when(~F.col("new"), F.col("event"))).alias("before"),
+                F.max("new").alias("new"),
+                F.max("held").alias("held"),
             )
-        else:
-            counts = merged.select(F.col("target").alias("page"), F.col("copies").alias("in_degree"))
-        updated = counts.groupBy("page").agg(F.sum("in_degree").cast("bigint").alias("in_degree")).where("in_degree > 0")
-        write_table_once(updated, f"{degrees}/batch_id={batch_id}")
+            .where("held")
+            .withColumn("moved", F.when(F.col("new"), _copies("event") - _copies("before")).otherwise(0).cast("bigint"))
+        )
+        write_table_once(merged.select("source", "target", "base_copies", "event", "moved"), f"{links}/batch_id={batch_id}")
+        moved = _read_versions(spark, links, _LINK_VERSION, [batch_id]).where("moved <> 0")
+        moves = moved.select(F.col("target").alias("page"), F.col("moved").alias("in_degree")).union(
+            _read_versions(spark, degrees, _DEGREE_VERSION, [v for v in earlier if v >= merged_from])
+        )
+        write_table_once(moves.groupBy("page").agg(F.sum("in_degree").alias("in_degree")), f"{degrees}/batch_id={batch_id}")
 
     return _run(changes.writeStream.outputMode("append").foreachBatch(upsert), checkpoint, available_now)
 
 
 def read_current_links(spark: SparkSession, output: str) -> DataFrame:
     """(source, target, copies) of every link present after the last batch."""
-    return read_latest_batch(spark, f"{output.rstrip('/')}/links").where("copies > 0").select("source", "target", "copies")
+    output = output.rstrip("/")
+    events = _latest_versions(spark, f"{output}/links", _LINK_VERSION).groupBy("source", "target").agg(F.max("event").alias("event"))
+    return apply_link_changes(spark.read.parquet(f"{output}/base_links"), events.select("source", "target", "event.op"))
 
 
 def read_in_degree(spark: SparkSession, output: str) -> DataFrame:
     """(page, in_degree) after the last batch, for pages with in-links."""
-    return read_latest_batch(spark, f"{output.rstrip('/')}/in_degree")
+    output = output.rstrip("/")
+    counts = spark.read.parquet(f"{output}/base_in_degree").union(_latest_versions(spark, f"{output}/in_degree", _DEGREE_VERSION))
+    return counts.groupBy("page").agg(F.sum("in_degree").alias("in_degree")).where("in_degree > 0")

@@ -120,6 +120,24 @@ def test_late_changes_still_count(spark, scratch_dir):
         assert as_dict(read_in_degree(spark, f"{scratch_dir}/out")) == degrees
 
 
+def test_batches_write_only_the_links_they_change(spark, scratch_dir):
+    # Made-up links and change events: each file removes one link and adds the one removed before again.
+    day = dt.datetime(2026, 3, 1)
+    schema = "change_id long, op string, source string, target string, changed_at timestamp, received_at timestamp"
+    base = spark.range(1000).select(F.concat(F.lit("p"), "id").alias("source"), F.lit("hub").alias("target"), F.lit(2).cast("long").alias("copies"))
+    for number in range(5):
+        at = day + dt.timedelta(days=number)
+        rows = [(2 * number, "remove", f"p{number}", "hub", at, at)]
+        rows += [(2 * number + 1, "add", f"p{number - 1}", "hub", at, at)] if number else []
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/feed/part-{number}")
+    stream = read_change_stream(spark, f"{scratch_dir}/feed/*", 1)
+    start_link_merge(stream, base, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    written = spark.read.parquet(f"{scratch_dir}/out/links").groupBy("batch_id").count().collect()
+    assert len(written) == 5 and all(r["count"] <= 6 for r in written)
+    assert read_current_links(spark, f"{scratch_dir}/out").where("copies = 2").count() == 999
+    assert as_dict(read_in_degree(spark, f"{scratch_dir}/out")) == {"hub": 1998}
+
+
 def test_text_is_read_exactly(spark, scratch_dir):
     with open(f"{scratch_dir}/dump.nt", "wb") as out:
         out.write(b'one\rline\r\n\n"x\\" y" z\nlast')
