@@ -13,7 +13,7 @@ replayed after a restart is neither lost nor doubled.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,6 +103,12 @@ def start_closed_hourly_counts(
 _EVENT = "struct<changed_at: timestamp, change_id: bigint, op: string>"
 _LINK_VERSION = f"source string, target string, base_copies bigint, event {_EVENT}, moved bigint"
 _DEGREE_VERSION = "page string, in_degree bigint"
+_KEYS = ["link_key", "back_key"]
+
+
+def _link_keys() -> list[Column]:
+    """128 bits that stand for a link: hashes of its ends in either order."""
+    return [F.xxhash64(*ends).alias(key) for key, ends in zip(_KEYS, (("source", "target"), ("target", "source")))]
 
 
 def _versions(batch_id: int) -> list[int]:
@@ -145,8 +151,9 @@ def start_link_merge(
     ``base_pairs`` is (source, target, copies) of the dump, the state before the
     first change.  It is written once; a batch adds only the links and degrees
     that it changes, merged with those of some batches before it.  The dump's
-    links are laid out by link when the stream starts, so a batch looks up its
-    own without moving the others.
+    copies are laid out by link when the stream starts, so a batch looks up its
+    own without moving the others.  Two hashes stand for a link there, which
+    take a fraction of the space of its names.
     """
     output = output.rstrip("/")
     links, degrees = f"{output}/links", f"{output}/in_degree"
@@ -154,15 +161,15 @@ def start_link_merge(
     base = changes.sparkSession.read.parquet(f"{output}/base_links")
     entering = base.groupBy(F.col("target").alias("page")).agg(F.sum("copies").alias("in_degree"))
     write_table_once(entering, f"{output}/base_in_degree")
-    base = base.withColumnRenamed("copies", "base_copies").repartition(shuffle_partitions(base.sparkSession), "source", "target")
-    base = base.sortWithinPartitions("source", "target").persist(StorageLevel.MEMORY_AND_DISK)
+    base = base.select(*_link_keys(), F.col("copies").alias("base_copies")).repartition(shuffle_partitions(base.sparkSession), *_KEYS)
+    base = base.sortWithinPartitions(*_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     base.count()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = F.struct("changed_at", "change_id", "op").cast(_EVENT)
         events = valid_changes(batch).groupBy("source", "target").agg(F.max(newest).alias("event"))
-        touched = events.hint("merge").join(base, ["source", "target"], "left").select(
+        touched = events.select("*", *_link_keys()).hint("merge").join(base, _KEYS, "left").select(
             "source", "target", F.coalesce("base_copies", F.lit(0)).alias("base_copies"), "event"
         )
         merged_from = batch_id & (batch_id + 1)

@@ -138,6 +138,24 @@ def test_batches_write_only_the_links_they_change(spark, scratch_dir):
     assert as_dict(read_in_degree(spark, f"{scratch_dir}/out")) == {"hub": 1998}
 
 
+def test_links_are_looked_up_without_their_names(spark, scratch_dir):
+    # Made-up links with very long names, 8 MB in all, and one change event.
+    name = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(32)])
+    base = spark.range(2000).select(name.alias("source"), F.lit("hub").alias("target"), F.lit(1).cast("long").alias("copies"))
+    day = dt.datetime(2026, 3, 1)
+    schema = "change_id long, op string, source string, target string, changed_at timestamp, received_at timestamp"
+    spark.createDataFrame([(1, "remove", base.first()["source"], "hub", day, day)], schema).write.parquet(f"{scratch_dir}/feed/part-0")
+
+    def cached():
+        return {r.id(): r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before = cached()
+    stream = read_change_stream(spark, f"{scratch_dir}/feed/*")
+    start_link_merge(stream, base, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sum(size for rdd, size in cached().items() if rdd not in before) < 1_000_000
+    assert as_dict(read_in_degree(spark, f"{scratch_dir}/out")) == {"hub": 1999}
+
+
 def test_text_is_read_exactly(spark, scratch_dir):
     with open(f"{scratch_dir}/dump.nt", "wb") as out:
         out.write(b'one\rline\r\n\n"x\\" y" z\nlast')
